@@ -1,10 +1,12 @@
-"""Competition features: who competes with a venue and how it compares with them.
-
-Inputs are positioned venues (``row_pos`` file position, LV95 ``x``/``y``).
-Core venues (inside a city's bounds) get features; the competitor pool is
-every food and drink venue with a usable point, buffer rows included. A
-venue never counts its own record: it skips the first pool row (lowest file
-position) carrying its id, while other rows at the same spot still count.
+"""Competition features: who competes with a site and how it compares with them.
+
+Sites and pool rows are positioned venue-like rows (``row_pos`` file
+position, ``id``, LV95 ``x``/``y``, ``rating``, ``user_rating_count``,
+``types``). Core venues (inside a city's bounds) are the usual sites; the
+pool is every food and drink venue with a usable point, buffer rows
+included. A site never counts its own record: it skips the first pool row
+(lowest file position) carrying its id, while other rows at the same spot
+still count.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from ..functions.keywords import (COMPETITOR_AMENITIES, COMPETITOR_TYPE_PATTERN,
 from ..functions.text import drop_generic, tokens_all
 from .spatial import knn_join, radius_join
 
+SLACK_M = 0.01
+
 
 def is_competitor(types: Column, amenity: Column,
                   pattern: str = COMPETITOR_TYPE_PATTERN,
@@ -47,8 +51,9 @@ def own_pool_row(pool: DataFrame) -> DataFrame:
             .agg(F.min("row_pos").alias("own_pool_row")))
 
 
-def _query_side(core: DataFrame, pool: DataFrame) -> DataFrame:
-    return (core.where(F.col("x").isNotNull())
+def query_side(sites: DataFrame, pool: DataFrame) -> DataFrame:
+    """Sites with a usable point as radius-join queries, with the pool row to skip."""
+    return (sites.where(F.col("x").isNotNull())
             .join(own_pool_row(pool), "id", "left")
             .select(F.col("row_pos").alias("venue_row"), F.col("x").alias("q_x"),
                     F.col("y").alias("q_y"), "own_pool_row"))
@@ -60,21 +65,19 @@ def _pool_side(pool: DataFrame) -> DataFrame:
                        F.col("user_rating_count").alias("p_reviews"))
 
 
-def competitor_radius_stats(venues: DataFrame, *, near_m: float = 200.0, far_m: float = 500.0,
-                            high_rating: float = HIGH_RATING,
+def competitor_radius_stats(sites: DataFrame, pool: DataFrame, *, near_m: float = 200.0,
+                            far_m: float = 500.0, high_rating: float = HIGH_RATING,
                             prior_weight: float = RATING_PRIOR_WEIGHT) -> DataFrame:
-    """Counts and local rating statistics of competitors around every core venue.
+    """Counts and local rating statistics of competitors around every site.
 
     One radius join at ``far_m`` feeds all conditional aggregates, so the
-    ``near_m`` statistics need no second join. Returns one row per core
-    venue row keyed by ``row_pos`` with the raw statistics; venues with an
-    invalid point get NULL counts, venues without partners get 0.
+    ``near_m`` statistics need no second join. Returns one row per site row
+    (``row_pos``); sites with an invalid point get NULL counts, sites without
+    partners get 0. Radii are inclusive with 1 cm slack.
     """
-    core = core_venues(venues)
-    pool = competitor_pool(venues)
-    pairs = radius_join(_query_side(core, pool), _pool_side(pool), far_m)
+    pairs = radius_join(query_side(sites, pool), _pool_side(pool), far_m + SLACK_M)
     pairs = pairs.where(F.col("own_pool_row").isNull() | (F.col("pool_row") != F.col("own_pool_row")))
-    near = F.col("distance_m") <= F.lit(near_m)
+    near = F.col("distance_m") <= F.lit(near_m + SLACK_M)
     stats = pairs.groupBy("venue_row").agg(
         F.count_if(near).alias("n_near"),
         F.count(F.lit(1)).alias("n_far"),
@@ -93,7 +96,7 @@ def competitor_radius_stats(venues: DataFrame, *, near_m: float = 200.0, far_m:
 
     smoothed = ((F.lit(prior_weight) * F.col("pool_mean_rating") + F.col("rating_sum_near"))
                 / (F.lit(prior_weight) + F.col("rated_near")))
-    out = (core.join(stats, core["row_pos"] == stats["venue_row"], "left")
+    out = (sites.join(stats, sites["row_pos"] == stats["venue_row"], "left")
            .crossJoin(F.broadcast(prior))
            .select(
                "row_pos", "id", "latitude", "longitude", "rating",
@@ -107,32 +110,30 @@ def competitor_radius_stats(venues: DataFrame, *, near_m: float = 200.0, far_m:
     return out.withColumn("comp200_rating_gap", F.col("comp200_avg_rating") - F.col("rating"))
 
 
-def knn_competitors(venues: DataFrame, k: int = KNN_NEIGHBOURS) -> DataFrame:
-    """The k nearest competitors of every core venue with a usable point.
+def knn_competitors(sites: DataFrame, pool: DataFrame, k: int = KNN_NEIGHBOURS) -> DataFrame:
+    """The k nearest competitors of every site with a usable point.
 
     Ties order by distance, then neighbour id (NULLs last), then file position.
     One row per (venue_row, rank).
     """
-    core = core_venues(venues)
-    pool = competitor_pool(venues)
-    query = _query_side(core, pool)
+    query = query_side(sites, pool)
     pool_side = pool.select(F.col("row_pos").alias("pool_row"), F.col("x").alias("p_x"),
                             F.col("y").alias("p_y"), F.col("id").alias("neighbor_id"))
     nn = knn_join(query, pool_side, k, query_key="venue_row", exclude_col="own_pool_row",
                   order_cols=[F.col("neighbor_id").asc_nulls_last(), F.col("pool_row").asc()])
-    ids = core.select(F.col("row_pos").alias("venue_row"), F.col("id").alias("venue_id"))
+    ids = sites.select(F.col("row_pos").alias("venue_row"), F.col("id").alias("venue_id"))
     return (nn.join(ids, "venue_row")
             .select("venue_row", F.col("rank").cast("int").alias("rank"), "venue_id",
                     F.col("pool_row").alias("neighbor_row"), "neighbor_id", "distance_m"))
 
 
-def knn_profile(venues: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Distance, rating, review volume and type similarity of each core venue's neighbours."""
-    core = core_venues(venues).withColumn("tokens", drop_generic(tokens_all(F.col("types"))))
-    attrs = venues.select(F.col("row_pos").alias("neighbor_row"), F.col("rating").alias("n_rating"),
-                          F.col("user_rating_count").alias("n_reviews"),
-                          drop_generic(tokens_all(F.col("types"))).alias("n_tokens"))
-    own = core.select(F.col("row_pos").alias("venue_row"), F.col("tokens").alias("v_tokens"))
+def knn_profile(sites: DataFrame, pool: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Distance, rating, review volume and type similarity of each site's neighbours."""
+    sites = sites.withColumn("tokens", drop_generic(tokens_all(F.col("types"))))
+    attrs = pool.select(F.col("row_pos").alias("neighbor_row"), F.col("rating").alias("n_rating"),
+                        F.col("user_rating_count").alias("n_reviews"),
+                        drop_generic(tokens_all(F.col("types"))).alias("n_tokens"))
+    own = sites.select(F.col("row_pos").alias("venue_row"), F.col("tokens").alias("v_tokens"))
     joined = neighbours.join(attrs, "neighbor_row").join(own, "venue_row")
     similar = (F.size("v_tokens") > 0) & F.arrays_overlap("v_tokens", "n_tokens")
     agg = joined.groupBy("venue_row").agg(
@@ -142,7 +143,7 @@ def knn_profile(venues: DataFrame, neighbours: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(similar, F.lit(False))).alias("nn_similarity_count"),
     )
     valid = F.col("x").isNotNull()
-    out = core.join(agg, core["row_pos"] == agg["venue_row"], "left").select(
+    return sites.join(agg, sites["row_pos"] == agg["venue_row"], "left").select(
         "row_pos", "id", "latitude", "longitude", "rating",
         F.when(valid, F.col("nn_mean_distance_m")).alias("nn_mean_distance_m"),
         F.when(valid, F.col("nn_avg_rating")).alias("nn_avg_rating"),
@@ -151,4 +152,3 @@ def knn_profile(venues: DataFrame, neighbours: DataFrame) -> DataFrame:
         F.when(valid, F.coalesce(F.col("nn_similarity_count"), F.lit(0))).cast("bigint")
         .alias("nn_similarity_count"),
     )
-    return out

@@ -6,35 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keywords import DISTANCE_CAP_M, NEAREST_POI_FEATURES, POI_RADIUS_FEATURES
-from .competition import core_venues
 from .spatial import knn_join, radius_join
 
+SLACK_M = 0.01
 
-def _venue_query(venues: DataFrame) -> DataFrame:
-    return core_venues(venues).where(F.col("x").isNotNull()).select(
+
+def _venue_query(sites: DataFrame) -> DataFrame:
+    return sites.where(F.col("x").isNotNull()).select(
         F.col("row_pos").alias("venue_row"), F.col("x").alias("q_x"), F.col("y").alias("q_y"))
 
 
-def poi_radius_counts(venues: DataFrame, pois: DataFrame,
+def poi_radius_counts(sites: DataFrame, pois: DataFrame,
                       features: tuple = POI_RADIUS_FEATURES) -> DataFrame:
-    """Counts of POIs per feature category within its radius of each core venue.
+    """Counts of POIs per feature category within its radius of each site.
 
     ``pois`` holds projected POIs (``category``, ``x``, ``y``). A single radius
     join at the largest radius, filtered by each POI's own category radius,
     feeds one conditional count per feature. Invalid venue points give NULLs,
     venues without any POI nearby give 0.
     """
-    radius_of = F.create_map(*[x for _, cat, r in features for x in (F.lit(cat), F.lit(r))])
+    radius_of = F.create_map(*[x for _, cat, r in features
+                               for x in (F.lit(cat), F.lit(r + SLACK_M))])
     max_r = max(r for _, _, r in features)
     cats = [cat for _, cat, _ in features]
     targets = (pois.where(F.col("category").isin(*cats))
                .select(F.col("category").alias("p_cat"), F.col("x").alias("p_x"),
                        F.col("y").alias("p_y"))
                .withColumn("p_radius", radius_of[F.col("p_cat")]))
-    pairs = radius_join(_venue_query(venues), targets, max_r, radius_col="p_radius")
+    pairs = radius_join(_venue_query(sites), targets, max_r + SLACK_M, radius_col="p_radius")
     counts = pairs.groupBy("venue_row").agg(
         *[F.count_if(F.col("p_cat") == F.lit(cat)).alias(name) for name, cat, _ in features])
-    core = core_venues(venues)
+    core = sites
     valid = F.col("x").isNotNull()
     cols = [F.when(valid, F.coalesce(F.col(name), F.lit(0))).cast("bigint").alias(name)
             for name, _, _ in features]
@@ -43,7 +45,7 @@ def poi_radius_counts(venues: DataFrame, pois: DataFrame,
     return out.withColumns({f"log_{name}": F.log1p(F.col(name)) for name, _, _ in features})
 
 
-def nearest_poi_distance(venues: DataFrame, pois: DataFrame,
+def nearest_poi_distance(sites: DataFrame, pois: DataFrame,
                          features: tuple = NEAREST_POI_FEATURES,
                          cap_m: float = DISTANCE_CAP_M) -> DataFrame:
     """Distance to the nearest POI of each category, capped at ``cap_m``.
@@ -53,8 +55,9 @@ def nearest_poi_distance(venues: DataFrame, pois: DataFrame,
     POI at all; a category without POIs gives NULL.
     """
     cats = [cat for _, cat in features]
-    query = _venue_query(venues).crossJoin(
-        F.broadcast(venues.sparkSession.createDataFrame([(c,) for c in cats], "cat string")))
+    # one query per site and category (the category list is a fixed, tiny table)
+    query = _venue_query(sites).crossJoin(
+        F.broadcast(sites.sparkSession.createDataFrame([(c,) for c in cats], "cat string")))
     targets = (pois.where(F.col("category").isin(*cats))
                .select(F.col("category").alias("cat"), F.col("poi_id"), F.col("x").alias("p_x"),
                        F.col("y").alias("p_y")))
@@ -66,7 +69,7 @@ def nearest_poi_distance(venues: DataFrame, pois: DataFrame,
           for name, cat in features])
     flags = present.agg(*[F.max(F.when(F.col("cat") == F.lit(cat), F.lit(True))).alias(f"has_{name}")
                           for name, cat in features])
-    core = core_venues(venues)
+    core = sites
     valid = F.col("x").isNotNull()
     cols = []
     for name, _ in features:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Review times, fetch times and month boundaries are defined in UTC.
 UTC = "UTC"
@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", UTC)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("SITESCOPE_DRIVER_MEMORY", "8g"))
     )
     spark = builder.getOrCreate()
@@ -61,3 +62,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
     return local
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint directory and continue from the copy.
+
+    Used after long derived-column chains (the LV95 projection): the copy is an
+    optimizer barrier, so later filters and join keys read plain columns
+    instead of having the whole formula inlined into them, and lineage stays
+    short when an executor is lost.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import add_lv95
+from ..session import materialize
 from .tables import VENUE_COLUMNS, finite_or_null, read_table, with_file_position
 
 
@@ -27,7 +28,7 @@ def scan_venues(spark: SparkSession, root: str) -> DataFrame:
 def positioned_venues(spark: SparkSession, root: str, pos_col: str = "row_pos") -> DataFrame:
     """Normalised venues with their 0-based file position and LV95 point."""
     raw = with_file_position(read_table(spark, root, "venues"), pos_col)
-    return add_lv95(normalise_venues(raw), "longitude", "latitude", "x", "y")
+    return materialize(add_lv95(normalise_venues(raw), "longitude", "latitude", "x", "y"))
 
 
 def normalise_pois(raw: DataFrame) -> DataFrame:
@@ -47,4 +48,4 @@ def scan_pois(spark: SparkSession, root: str) -> DataFrame:
 def projected_pois(spark: SparkSession, root: str) -> DataFrame:
     """POIs with a valid point, projected to LV95 (``x``, ``y``)."""
     pois = add_lv95(scan_pois(spark, root), "centroid_lon", "centroid_lat", "x", "y")
-    return pois.where(F.col("x").isNotNull())
+    return materialize(pois).where(F.col("x").isNotNull())
