@@ -67,17 +67,19 @@ def _pool_side(pool: DataFrame) -> DataFrame:
 
 def competitor_radius_stats(sites: DataFrame, pool: DataFrame, *, near_m: float = 200.0,
                             far_m: float = 500.0, high_rating: float = HIGH_RATING,
-                            prior_weight: float = RATING_PRIOR_WEIGHT) -> DataFrame:
+                            prior_weight: float = RATING_PRIOR_WEIGHT,
+                            slack: float = SLACK_M) -> DataFrame:
     """Counts and local rating statistics of competitors around every site.
 
     One radius join at ``far_m`` feeds all conditional aggregates, so the
     ``near_m`` statistics need no second join. Returns one row per site row
     (``row_pos``); sites with an invalid point get NULL counts, sites without
-    partners get 0. Radii are inclusive with 1 cm slack.
+    partners get 0. Radii are inclusive with ``slack`` metres of tolerance
+    (1 cm; 0 for exact integer coordinates).
     """
-    pairs = radius_join(query_side(sites, pool), _pool_side(pool), far_m + SLACK_M)
+    pairs = radius_join(query_side(sites, pool), _pool_side(pool), far_m + slack)
     pairs = pairs.where(F.col("own_pool_row").isNull() | (F.col("pool_row") != F.col("own_pool_row")))
-    near = F.col("distance_m") <= F.lit(near_m + SLACK_M)
+    near = F.col("distance_m") <= F.lit(near_m + slack)
     stats = pairs.groupBy("venue_row").agg(
         F.count_if(near).alias("n_near"),
         F.count(F.lit(1)).alias("n_far"),

@@ -17,7 +17,7 @@ def _venue_query(sites: DataFrame) -> DataFrame:
 
 
 def poi_radius_counts(sites: DataFrame, pois: DataFrame,
-                      features: tuple = POI_RADIUS_FEATURES) -> DataFrame:
+                      features: tuple = POI_RADIUS_FEATURES, slack: float = SLACK_M) -> DataFrame:
     """Counts of POIs per feature category within its radius of each site.
 
     ``pois`` holds projected POIs (``category``, ``x``, ``y``). A single radius
@@ -26,14 +26,14 @@ def poi_radius_counts(sites: DataFrame, pois: DataFrame,
     venues without any POI nearby give 0.
     """
     radius_of = F.create_map(*[x for _, cat, r in features
-                               for x in (F.lit(cat), F.lit(r + SLACK_M))])
+                               for x in (F.lit(cat), F.lit(r + slack))])
     max_r = max(r for _, _, r in features)
     cats = [cat for _, cat, _ in features]
     targets = (pois.where(F.col("category").isin(*cats))
                .select(F.col("category").alias("p_cat"), F.col("x").alias("p_x"),
                        F.col("y").alias("p_y"))
                .withColumn("p_radius", radius_of[F.col("p_cat")]))
-    pairs = radius_join(_venue_query(sites), targets, max_r + SLACK_M, radius_col="p_radius")
+    pairs = radius_join(_venue_query(sites), targets, max_r + slack, radius_col="p_radius")
     counts = pairs.groupBy("venue_row").agg(
         *[F.count_if(F.col("p_cat") == F.lit(cat)).alias(name) for name, cat, _ in features])
     core = sites
