@@ -41,8 +41,8 @@ def project_lv95(spark: SparkSession, root: str) -> DataFrame:
 def unproject_lv95(spark: SparkSession, root: str) -> DataFrame:
     """Grid cell centres in WGS84 degrees."""
     cells = (read_table(spark, root, "grid_concepts")
-             .groupBy("grid_id").agg(F.first("x_lv95").alias("x_lv95"),
-                                     F.first("y_lv95").alias("y_lv95")))
+             .groupBy("grid_id").agg(F.min("x_lv95").alias("x_lv95"),
+                                     F.min("y_lv95").alias("y_lv95")))
     return add_wgs84(cells, "x_lv95", "y_lv95", "latitude", "longitude")
 
 

@@ -25,8 +25,8 @@ def best_concept_per_cell(grid: DataFrame) -> DataFrame:
     p = F.col("success_prob")
     best = F.min(F.when(p.isNotNull(), F.struct((-p).alias("neg"), F.col("concept_name").alias("name"))))
     return grid.groupBy("grid_id").agg(
-        F.first("city", ignorenulls=True).alias("city"), F.first("x_lv95").alias("x_lv95"),
-        F.first("y_lv95").alias("y_lv95"), best.alias("__b")).select(
+        F.min("city").alias("city"), F.min("x_lv95").alias("x_lv95"),
+        F.min("y_lv95").alias("y_lv95"), best.alias("__b")).select(
         "grid_id", "city", "x_lv95", "y_lv95", F.col("__b.name").alias("best_concept"),
         (-F.col("__b.neg")).alias("area_potential"))
 
@@ -114,8 +114,8 @@ def area_saturation(grid: DataFrame, competitors: DataFrame, labels: DataFrame)
     ``labels`` holds ``row_pos`` and ``success_class`` of labelled rows.
     """
     cells = grid.groupBy("grid_id").agg(
-        F.first("city", ignorenulls=True).alias("city"), F.first("x_lv95").alias("x_lv95"),
-        F.first("y_lv95").alias("y_lv95"), F.avg("success_prob").alias("__mp"))
+        F.min("city").alias("city"), F.min("x_lv95").alias("x_lv95"),
+        F.min("y_lv95").alias("y_lv95"), F.avg("success_prob").alias("__mp"))
     placed = locate_in_cells(competitors.where(F.col("x").isNotNull()), cells, "row_pos")
     placed = placed.join(labels.select("row_pos", "success_class"), "row_pos", "left")
     per_cell = placed.groupBy("grid_id").agg(

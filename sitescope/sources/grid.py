@@ -49,8 +49,8 @@ def write_grid_table(grid: DataFrame, out_dir: str) -> None:
 def grid_cells(grid: DataFrame) -> DataFrame:
     """One row per cell: city, centre and mean non-null score of its rows."""
     return grid.groupBy("grid_id").agg(
-        F.first("city", ignorenulls=True).alias("city"), F.first("x_lv95").alias("x_lv95"),
-        F.first("y_lv95").alias("y_lv95"), F.avg("success_prob").alias("mean_prob"))
+        F.min("city").alias("city"), F.min("x_lv95").alias("x_lv95"),
+        F.min("y_lv95").alias("y_lv95"), F.avg("success_prob").alias("mean_prob"))
 
 
 def validate_sites(sites: DataFrame) -> DataFrame:
