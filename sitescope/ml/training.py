@@ -38,13 +38,15 @@ class Budget:
     folds: int = 5
     rf_trees: tuple[int, ...] = (400, 600, 800, 1000)
     gbt_rounds: int = 800
+    step_sizes: tuple[float, ...] = (0.02, 0.03, 0.05, 0.08)
     parallelism: int = 4
 
 
 REFERENCE = Budget()
-# A small budget for routine checks: same model families, same search spaces,
-# far fewer fits and rounds.
-CHECK = Budget(draws=2, folds=5, rf_trees=(20, 30), gbt_rounds=20, parallelism=4)
+# A small budget for routine checks: same model families and search dimensions, far
+# fewer fits and rounds; the learning rates grow with the shorter boosting run.
+CHECK = Budget(draws=2, folds=5, rf_trees=(20, 30), gbt_rounds=20,
+               step_sizes=(0.1, 0.15, 0.2, 0.3), parallelism=4)
 
 
 def forest_space(budget: Budget) -> dict[str, list]:
@@ -55,7 +57,7 @@ def forest_space(budget: Budget) -> dict[str, list]:
 
 def boosting_space(budget: Budget) -> dict[str, list]:
     # num_leaves 31..255 and L2 have no MLlib counterpart; depth stands in for leaves.
-    return {"maxIter": [budget.gbt_rounds], "stepSize": [0.02, 0.03, 0.05, 0.08],
+    return {"maxIter": [budget.gbt_rounds], "stepSize": list(budget.step_sizes),
             "maxDepth": [5, 6, 7, 8], "minInstancesPerNode": [20, 40, 60, 100],
             "featureSubsetStrategy": ["0.7", "0.8", "0.9", "1.0"]}
 
@@ -106,28 +108,32 @@ class SearchResult:
     history: list[dict] = field(default_factory=list)
 
 
-def random_search(train: DataFrame, kind: str, task: str, label: str, weight: str | None,
-                  fold_col: str, space: dict[str, list], budget: Budget,
+def fold_pairs(train: DataFrame, fold_col: str) -> list[tuple[DataFrame, DataFrame]]:
+    """(fit rows, validation rows) per fold value: each fold validates once."""
+    folds = [r[0] for r in train.select(fold_col).distinct().orderBy(fold_col).collect()]
+    return [(train.where(F.col(fold_col) != f), train.where(F.col(fold_col) == f)) for f in folds]
+
+
+def random_search(pairs: list[tuple[DataFrame, DataFrame]], kind: str, task: str, label: str,
+                  weight: str | None, space: dict[str, list], budget: Budget,
                   seed: int = SEED) -> SearchResult:
     """Score each draw by its mean fold score; the first best draw wins.
 
-    Fits of one draw run concurrently (``budget.parallelism`` threads submit
-    independent Spark jobs); ``train`` is cached once for all of them.
+    ``pairs`` holds each fold's (fit rows, validation rows), both carrying a
+    ``features`` vector. Fits run concurrently (``budget.parallelism``
+    threads submit independent Spark jobs).
     """
     draws = sample_params(space, budget.draws, seed)
-    folds = [r[0] for r in train.select(fold_col).distinct().orderBy(fold_col).collect()]
-    train = train.cache()
 
     def fit_fold(args):
         i, params, f = args
-        fit_rows = train.where(F.col(fold_col) != f)
-        val_rows = train.where(F.col(fold_col) == f)
+        fit_rows, val_rows = pairs[f]
         if fit_rows.isEmpty() or val_rows.isEmpty():
             return i, f, None
         model = make_estimator(kind, task, params, label, weight, seed).fit(fit_rows)
         return i, f, score(prediction_column(model.transform(val_rows), task), task, label)
 
-    jobs = [(i, p, f) for i, p in enumerate(draws) for f in folds]
+    jobs = [(i, p, f) for i, p in enumerate(draws) for f in range(len(pairs))]
     with ThreadPoolExecutor(max_workers=max(1, budget.parallelism)) as pool:
         results = list(pool.map(fit_fold, jobs))
     history = []
