@@ -20,8 +20,12 @@ OPPORTUNITY_MIN_PROB = 0.7
 
 
 def load_grid_exports(spark: SparkSession, root: str) -> DataFrame:
-    """All grid export rows once, with the city filled in."""
-    return gsrc.load_grid_exports(spark, root)
+    """All grid export rows once, with the city filled in, written partitioned by city
+    to a fresh run folder and returned as read back (with partition pruning on city)."""
+    from ..ml.training import run_dir
+    out = run_dir(spark.range(1), "grid_exports")
+    gsrc.write_grid_table(gsrc.load_grid_exports(spark, root), out)
+    return spark.read.schema(gsrc.GRID_CONCEPTS_SCHEMA).parquet(out).select(*gsrc.GRID_COLUMNS)
 
 
 def list_cities(spark: SparkSession, root: str) -> DataFrame:
