@@ -1,6 +1,6 @@
 """Per-city models: review dynamics (volume and recent success) and next-month forecasts.
 
-Each city gets its own models, as in the reference workload; the driver loops
+Each city gets its own models (cities differ in size and season); the driver loops
 over the distinct cities (a short list) and every fit is a Spark job. A city
 whose data or split fails is skipped and reported.
 """
@@ -28,7 +28,7 @@ def _balanced(df: DataFrame, label: str, out: str = "fit_weight") -> DataFrame:
     return df.join(F.broadcast(counts), label)
 
 
-def dynamics_models(dataset: DataFrame, budget: T.Budget = T.REFERENCE,
+def dynamics_models(dataset: DataFrame, budget: T.Budget = T.FULL,
                     cities: list[str] | None = None) -> tuple[DataFrame, dict]:
     """Per city: boosted-tree volume regressor and class-balanced success classifier.
 
@@ -83,7 +83,7 @@ def _median_fill(train: DataFrame, rows: DataFrame, cols: list[str]) -> DataFram
     return rows.fillna({c: v for c, v in meds.items() if v is not None})
 
 
-def monthly_models(panel: DataFrame, folds: DataFrame, budget: T.Budget = T.REFERENCE,
+def monthly_models(panel: DataFrame, folds: DataFrame, budget: T.Budget = T.FULL,
                    cities: list[str] | None = None) -> tuple[DataFrame, dict]:
     """Per city: boosted-tree forecast of next_log_reviews tuned on expanding folds.
 

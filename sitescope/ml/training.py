@@ -3,7 +3,7 @@
 Every fit is a distributed MLlib job on a cached training DataFrame; the
 driver only loops over parameter draws and folds. Holdout rows are split off
 first (seeded hash split, stratified for classifiers) and tuning never sees
-them. The defaults reproduce the reference workload (400-1000 trees, 800
+them. The defaults are the full workload (400-1000 trees, 800
 boosting rounds, 20 draws, 5 folds); a ``Budget`` scales it down for checks.
 """
 
@@ -42,7 +42,7 @@ class Budget:
     parallelism: int = 4
 
 
-REFERENCE = Budget()
+FULL = Budget()
 # A small budget for routine checks: same model families and search dimensions, far
 # fewer fits and rounds; the learning rates grow with the shorter boosting run.
 CHECK = Budget(draws=2, folds=5, rf_trees=(20, 30), gbt_rounds=20,
