@@ -63,15 +63,15 @@ def radius_join(left: DataFrame, right: DataFrame, radius: float, *,
 
 
 def _extent(*frames_xy: tuple[DataFrame, str, str]) -> float:
-    """Largest possible distance between any two points of the given frames."""
-    mins_maxs = []
+    """Largest possible distance between any two points of the given frames (one job)."""
+    pts = None
     for df, x, y in frames_xy:
-        mins_maxs.append(df.agg(F.min(x), F.max(x), F.min(y), F.max(y)).first())
-    xs = [v for r in mins_maxs for v in (r[0], r[1]) if v is not None]
-    ys = [v for r in mins_maxs for v in (r[2], r[3]) if v is not None]
-    if not xs or not ys:
+        part = df.select(F.col(x).alias("__x"), F.col(y).alias("__y"))
+        pts = part if pts is None else pts.unionByName(part)
+    r = pts.agg(F.min("__x"), F.max("__x"), F.min("__y"), F.max("__y")).first()
+    if any(v is None for v in r):
         return 0.0
-    return math.hypot(max(xs) - min(xs), max(ys) - min(ys))
+    return math.hypot(r[1] - r[0], r[3] - r[2])
 
 
 def knn_join(query: DataFrame, pool: DataFrame, k: int, *, query_key: str | list[str],
