@@ -10,11 +10,11 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-REVIEW_QUERIES = ("ingest_reviews", "monthly_rollup", "shock_weights", "pre_post_split",
-                  "count_metrics", "regression_metrics")
-GRID_QUERIES = ("load_grid_exports", "best_concept_per_cell")
+REVIEW_QUERIES = ("ingest_reviews", "monthly_rollup", "fill_month_gaps", "shock_weights",
+                  "pre_post_split", "count_metrics", "regression_metrics")
+GRID_QUERIES = ("load_grid_exports", "best_concept_per_cell", "concept_catalog")
 PLAIN_QUERIES = ("success_label", "popularity_target", "price_level_code", "validate_sites",
-                 "venue_master_upsert")
+                 "venue_master_upsert", "list_cities")
 
 
 def reference_sql(name: str) -> str:

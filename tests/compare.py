@@ -11,6 +11,10 @@ import pandas as pd
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "tolist") and not isinstance(v, (float, int, str)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return [x.item() if hasattr(x, "item") else x for x in v]
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
