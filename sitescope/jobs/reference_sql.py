@@ -14,7 +14,7 @@ REVIEW_QUERIES = ("ingest_reviews", "monthly_rollup", "fill_month_gaps", "shock_
                   "pre_post_split", "recent_success", "count_metrics", "regression_metrics")
 GRID_QUERIES = ("load_grid_exports", "best_concept_per_cell", "concept_catalog")
 PLAIN_QUERIES = ("success_label", "popularity_target", "price_level_code", "validate_sites",
-                 "venue_master_upsert", "list_cities")
+                 "venue_master_upsert", "list_cities", "city_slugs", "city_dummies")
 
 
 def reference_sql(name: str) -> str:
