@@ -12,10 +12,11 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 REVIEW_QUERIES = ("ingest_reviews", "monthly_rollup", "fill_month_gaps", "shock_weights",
                   "pre_post_split", "recent_success", "count_metrics", "regression_metrics",
-                  "class_weights")
+                  "class_weights", "monthly_lags_and_targets")
 GRID_QUERIES = ("load_grid_exports", "best_concept_per_cell", "concept_catalog")
 PLAIN_QUERIES = ("success_label", "popularity_target", "price_level_code", "validate_sites",
-                 "venue_master_upsert", "list_cities", "city_slugs", "city_dummies")
+                 "venue_master_upsert", "list_cities", "city_slugs", "city_dummies", "scan_pois",
+                 "scan_venues")
 
 
 def reference_sql(name: str) -> str:
