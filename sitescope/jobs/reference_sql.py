@@ -19,8 +19,13 @@ PLAIN_QUERIES = ("success_label", "popularity_target", "price_level_code", "vali
                  "scan_venues")
 
 
+PANEL_QUERIES = ("monthly_panel_downweight", "time_holdout_split")
+
+
 def reference_sql(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text()
+    if name in PANEL_QUERIES:
+        return body.replace("{lagged}", reference_sql("monthly_lags_and_targets"))
     if name in REVIEW_QUERIES:
         return (SQL_DIR / "_reviews_clean.sql").read_text() + body
     if name in GRID_QUERIES:
@@ -29,4 +34,5 @@ def reference_sql(name: str) -> str:
 
 
 def all_reference_sql() -> dict[str, str]:
-    return {n: reference_sql(n) for n in (*REVIEW_QUERIES, *GRID_QUERIES, *PLAIN_QUERIES)}
+    return {n: reference_sql(n)
+            for n in (*REVIEW_QUERIES, *GRID_QUERIES, *PLAIN_QUERIES, *PANEL_QUERIES)}
