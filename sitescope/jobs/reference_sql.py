@@ -19,12 +19,14 @@ PLAIN_QUERIES = ("success_label", "popularity_target", "price_level_code", "vali
                  "scan_venues")
 
 
-PANEL_QUERIES = ("monthly_panel_downweight", "time_holdout_split")
+PANEL_QUERIES = ("monthly_panel_downweight", "time_holdout_split", "expanding_cv_folds")
 
 
 def reference_sql(name: str) -> str:
     body = (SQL_DIR / f"{name}.sql").read_text()
     if name in PANEL_QUERIES:
+        if "{holdout}" in body:
+            return body.replace("{holdout}", reference_sql("time_holdout_split"))
         return body.replace("{lagged}", reference_sql("monthly_lags_and_targets"))
     if name in REVIEW_QUERIES:
         return (SQL_DIR / "_reviews_clean.sql").read_text() + body
