@@ -137,4 +137,5 @@ def filter_documents(docs: DataFrame, text_col: str = "text",
                      rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass every rule, with their columns unchanged."""
     kept = assess(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), "text", rules)
-    return kept.filter("kept").select("row.*")
+    # exploding the verdict keeps the filter above the projection, which it would else repeat
+    return kept.select("row", F.explode(F.array("kept")).alias("kept")).filter("kept").select("row.*")
