@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import quality
+from . import mixing, pieces, quality, shingle_join
+from . import personal_data as personal_data_search
+
+
+#: File names below the tokenizer folder.
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +37,32 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
                                             "n_repeat_words")],
         failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"),
         *[q[c].alias(c) for c in ("symbol_ratio", "upper_share", "stop_share")])
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near-duplicates, named by its smallest doc_id."""
+    return shingle_join.similar_groups(table(spark, folder, "documents")).withColumnRenamed(
+        "component", "component_id")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts by kind, and the spans as text and digest."""
+    found = personal_data_search.find_personal_data(
+        table(spark, folder, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(
+        ":", x["kind"], x["start"], x["end"])), ",")
+    return found.select(
+        "doc_id", *[F.size(F.filter("base", lambda x: x["kind"] == k)).cast("long").alias(f"n_{k}")
+                    for k in personal_data_search.KINDS],
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that fill the token budget of each domain, language and source."""
+    taken = mixing.mix_sources(table(spark, folder, "documents"))
+    return taken.select("row.doc_id", "path.*", "epoch", "tokens")
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of each document and whether they decode to its text."""
+    return pieces.encode_documents(table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL))

@@ -334,3 +334,28 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     least = named.filter("root is not null").groupBy("root").agg(F.min("id").alias("least"))
     return named.join(least, "root", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("least", "id").alias("component"))
+
+
+def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, that of the smallest id.
+
+    Of equal rows one stays. Texts without words have no duplicates. Only the keys of
+    dropped rows are joined, so the texts move only when those keys are many.
+    """
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    keyed = docs.select(F.struct("*").alias("row"), F.struct(
+        F.col(id_col).alias("id"), F.xxhash64(text).alias("digest")).alias("key"))
+    groups = similar_groups(keyed.select("key", F.col("row")[text_col].alias("text")), "key", "text")
+    first = F.col("component") == F.col("key")
+    gone = stored(groups.filter(~first).select("key.*").distinct(), "dropped")
+    again = stored(groups.filter(first & (F.col("n_shingles") > 0)).groupBy("key").count()
+                   .filter("count > 1").select("key.*"), "repeated")
+
+    def same(keys: DataFrame):
+        return keyed["key.id"].eqNullSafe(keys["id"]) & (keyed["key.digest"] == keys["digest"])
+
+    kept = keyed.join(gone, same(gone), "left_anti")
+    if not again.isEmpty():
+        equal = keyed.join(again, same(again), "left_semi").join(gone, same(gone), "left_anti")
+        kept = kept.join(again, same(again), "left_anti").unionByName(equal.dropDuplicates(["key"]))
+    return kept.select("row.*")
