@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, pieces, quality, shingle_join
+from . import mixing, nearest, pieces, quality, shingle_join, token_files, toxicity, web_archive
 from . import personal_data as personal_data_search
+from .store import new_folder
 
 
 #: File names below the tokenizer folder.
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_MODEL = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str) -> str:
@@ -66,3 +68,33 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of each document and whether they decode to its text."""
     return pieces.encode_documents(table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learnt from four fifths of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    sample = toxicity.labelled_sample(docs.filter(~held_out), table(spark, folder, "labels"))
+    return toxicity.score_texts(docs, toxicity.fit(*sample)).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors most like each fiftieth one."""
+    return nearest.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of each document's ids, read back from the token files."""
+    path = new_folder(spark, "tokens")
+    token_files.write_tokens(table(spark, folder, "documents"), path, tokenizer_file(BYTE_MODEL))
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, size and digest of each page's record, read back from the archives."""
+    path = new_folder(spark, "archives")
+    web_archive.write_archives(table(spark, folder, "pages"), path)
+    return web_archive.read_pages(spark, path)
