@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, nearest, pieces, quality, shingle_join, token_files, toxicity, web_archive
+from . import mixing, nearest, pieces, quality, shingle_join, suffix_tree, token_files, toxicity, web_archive
 from . import personal_data as personal_data_search
 from .store import new_folder
 
@@ -98,3 +98,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "archives")
     web_archive.write_archives(table(spark, folder, "pages"), path)
     return web_archive.read_pages(spark, path)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a suffix tree learnt from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return suffix_tree.score_texts(table(spark, folder, "documents"), ~held_out).withColumn(
+        "held_out", ~F.col("learnt")).drop("learnt")
