@@ -103,16 +103,16 @@ def _margin_fit(x: np.ndarray, y: np.ndarray, clean_weight: float = 1.0, penalty
 def telling_stems(toxic: Sequence[bytes], clean: Sequence[bytes], most: int = LANDMARKS) -> list[bytes]:
     """Words and word beginnings that tell toxic texts from clean ones, the most telling first.
 
-    A stem counts once per text, and only where a new word precedes it, so copies of a text
-    add nothing.
+    A stem counts once per text, and only between neighbours not seen yet, so copies of a
+    text add nothing.
     """
     held = []
     for texts in (toxic, clean):
         count, seen = Counter(), set()
         for t in texts:
             words = [w.strip(b".,;:!?\"'()") for w in WORD.findall(t.lower())]
-            new = set(zip([b"", *words], words)) - seen
-            count.update({w[:n] for _, w in new for n in range(4, min(len(w), 10) + 1)})
+            new = set(zip([b"", *words], words, [*words[1:], b""])) - seen
+            count.update({w[:n] for _, w, _ in new for n in range(4, min(len(w), 10) + 1)})
             seen |= new
         held.append(count)
     sizes = [len(toxic) + 1, len(clean) + 1]
