@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .chunks import ChunkEncoder, groups, split
 from .store import stored
@@ -112,8 +113,6 @@ class WaveletMatrix:
 
 def encoder(definition: str) -> Callable[[list[str]], list[np.ndarray]]:
     """Encodes texts with a ``tokenizers`` definition whose words begin with their blank."""
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     encode = ChunkEncoder(lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
@@ -132,14 +131,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end: int = 0,
     follow each other. A null text counts as empty.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary, of fixed size
+        vocabulary = f.read()
+    width = 2 if max(end, Tokenizer.from_str(vocabulary).get_vocab_size() - 1) < 1 << 16 else 4  # bytes of an id on the way
+    definition = docs.sparkSession.sparkContext.broadcast(vocabulary)  # of fixed size
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = encoder(definition.value)
+        run, form = encoder(definition.value), f"<u{width}"
         for batch in batches:
             texts = [x or "" for x in batch.column("text").to_pylist()]
             for first, part in groups(texts):
-                ids = [np.append(x, end).astype("<u4").tobytes() for x in run(part)]
+                ids = [np.append(x, end).astype(form).tobytes() for x in run(part)]
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, len(part)), pa.array(ids, pa.binary())],
                                                  ["id", "ids"])
 
@@ -148,9 +149,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end: int = 0,
 
         def flush() -> pa.RecordBatch:
             nonlocal before, names, held
-            ids = np.frombuffer(b"".join(held), "<u4")
+            ids = np.frombuffer(b"".join(held), f"<u{width}")
             matrix = WaveletMatrix.build(ids)
-            row = {"part": part, "before": before, "n": len(ids), "docs": names, "lengths": [len(x) // 4 for x in held],
+            row = {"part": part, "before": before, "n": len(ids), "docs": names, "lengths": [len(x) // width for x in held],
                    "planes": [p.tobytes() for p in matrix.planes]}
             before, names, held = before + len(ids), [], []
             return pa.RecordBatch.from_pylist([row], schema)
@@ -160,7 +161,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end: int = 0,
             for name, ids in zip(batch.column("id").to_pylist(), batch.column("ids").to_pylist()):
                 names.append(name)
                 held.append(ids)
-                size += len(ids) // 4
+                size += len(ids) // width
                 if size >= SHARD:
                     yield flush()
                     size = 0
