@@ -162,7 +162,7 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                       .astype(np.int32).tobytes() for x in sets]
             return pa.RecordBatch.from_arrays(
                 [pa.array(node, pa.int64()), pa.array(points, pa.binary()),
-                 pa.array([x.tobytes() for x in sets], pa.binary())], ["node", "counts", "elements"])
+                 pa.array([packed(x) for x in sets], pa.binary())], ["node", "counts", "elements"])
 
         for _, _, own, key in _sets(batches):
             at = key & (FILTER_BITS - 1)
@@ -180,26 +180,42 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
+def packed(own: np.ndarray) -> bytes:
+    """The low five bytes of each hash, which still tell shingles apart within a pair of texts."""
+    return own.view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def overlap(a: bytes, b: bytes) -> int:
+    """Number of elements that two packed sets share."""
+    both = np.zeros(((len(a) + len(b)) // 5, 8), np.uint8)
+    both[:, :5] = np.frombuffer(a + b, np.uint8).reshape(-1, 5)
+    both = np.sort(both.view(np.uint64).ravel())
+    return int(np.count_nonzero(both[1:] == both[:-1]))
+
+
 def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rows (a, b) of ``pairs`` whose sets link."""
-    left = sets.select(F.col("node").alias("a"), F.col("counts").alias("ca"), F.col("elements").alias("ea"))
-    right = sets.select(F.col("node").alias("b"), F.col("counts").alias("cb"), F.col("elements").alias("eb"))
+    """The rows (a, b) of ``pairs`` whose sets link.
 
-    def run(batches):
-        for batch in batches:
-            a, b = [], []
-            for x, y, cx, cy, ex, ey in zip(*[batch.column(c).to_pylist()
-                                             for c in ("a", "b", "ca", "cb", "ea", "eb")]):
-                least = needed(len(ex) // 8, len(ey) // 8)
-                if np.minimum(np.frombuffer(cx, np.int32), np.frombuffer(cy, np.int32)).sum() < least:
-                    continue
-                both = np.sort(np.concatenate([np.frombuffer(ex, np.uint64), np.frombuffer(ey, np.uint64)]))
-                if np.count_nonzero(both[1:] == both[:-1]) >= least:
-                    a.append(x)
-                    b.append(y)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    return pairs.join(left, "a").join(right, "b").mapInArrow(run, "a bigint, b bigint")
+    The count vectors are compared first; only pairs that they leave meet their full sets.
+    """
+    def sides(column: str, test):
+        def run(batches):
+            for batch in batches:
+                x, y = (batch.column(c).to_pylist() for c in ("x", "y"))
+                yield batch.select(["a", "b"]).filter(pa.array([test(i, j) for i, j in zip(x, y)], pa.bool_()))
+
+        left = sets.select(F.col("node").alias("a"), F.col(column).alias("x"))
+        right = sets.select(F.col("node").alias("b"), F.col(column).alias("y"))
+        return lambda rows: rows.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
+
+    def reachable(x: bytes, y: bytes) -> bool:
+        x, y = np.frombuffer(x, np.int32), np.frombuffer(y, np.int32)
+        return np.minimum(x, y).sum() >= needed(x.sum(), y.sum())
+
+    def linked(x: bytes, y: bytes) -> bool:
+        return overlap(x, y) >= needed(len(x) // 5, len(y) // 5)
+
+    return sides("elements", linked)(sides("counts", reachable)(pairs))
 
 
 def components(links: DataFrame) -> DataFrame:
