@@ -72,9 +72,9 @@ def title_words(value: Column) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Latin letters with diacritics (U+00C0-U+024F) and the base letter each folds to."""
+    """Latin letters with diacritics (U+00C0-U+024F, U+1E00-U+1EFF) and the base letter each folds to."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         base = "".join(b for b in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(b))
         if len(base) == 1 and base.isascii() and base.isalpha() and base != ch:
@@ -87,7 +87,7 @@ _ACCENT_SRC, _ACCENT_DST = _accent_table()
 
 
 def fold_accents(value: Column) -> Column:
-    return F.translate(value, _ACCENT_SRC, _ACCENT_DST)
+    return F.translate(F.regexp_replace(value, r"\p{M}+", ""), _ACCENT_SRC, _ACCENT_DST)
 
 
 def name_key(value: Column) -> Column:

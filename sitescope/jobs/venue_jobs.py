@@ -15,6 +15,7 @@ from ..functions.keywords import CUISINE_KEYWORDS, ESTABLISHMENT_KEYWORDS
 from ..functions.text import (drop_generic, feature_slug, file_slug, price_level_code,
                               tokens_all, training_slug)
 from ..operators import attributes, competition, poi
+from ..operators.market import cell_centre
 from ..plans import features
 from ..session import use_utc
 from ..sources import venues as vsrc
@@ -41,8 +42,7 @@ def project_lv95(spark: SparkSession, root: str) -> DataFrame:
 def unproject_lv95(spark: SparkSession, root: str) -> DataFrame:
     """Grid cell centres in WGS84 degrees."""
     cells = (read_table(spark, root, "grid_concepts")
-             .groupBy("grid_id").agg(F.min("x_lv95").alias("x_lv95"),
-                                     F.min("y_lv95").alias("y_lv95")))
+             .groupBy("grid_id").agg(cell_centre().alias("centre")).select("grid_id", "centre.*"))
     return add_wgs84(cells, "x_lv95", "y_lv95", "latitude", "longitude")
 
 

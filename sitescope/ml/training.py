@@ -43,10 +43,6 @@ class Budget:
 
 
 FULL = Budget()
-# A small budget for routine checks: same model families and search dimensions, far
-# fewer fits and rounds; the learning rates grow with the shorter boosting run.
-CHECK = Budget(draws=2, folds=5, rf_trees=(20, 30), gbt_rounds=20,
-               step_sizes=(0.1, 0.15, 0.2, 0.3), parallelism=4)
 
 
 def forest_space(budget: Budget) -> dict[str, list]:

@@ -16,12 +16,12 @@ from ..session import use_utc
 from .tables import REVIEWS_SCHEMA, finite_or_null, read_table
 
 # Review time shapes, tried in order: offset or Z, space-separated with offset,
-# no zone (UTC), date alone (midnight UTC).
+# no zone (UTC), date alone (midnight UTC). Seconds and their fraction may be missing.
 REVIEW_TS_FORMATS = (
-    "yyyy-MM-dd'T'HH:mm:ssXXX",
-    "yyyy-MM-dd HH:mm:ssXXX",
-    "yyyy-MM-dd'T'HH:mm:ss",
-    "yyyy-MM-dd HH:mm:ss",
+    "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX",
+    "yyyy-MM-dd HH:mm[:ss][.SSSSSS]XXX",
+    "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]",
+    "yyyy-MM-dd HH:mm[:ss][.SSSSSS]",
     "yyyy-MM-dd",
 )
 
@@ -99,11 +99,10 @@ def scan_reviews(spark: SparkSession, root: str) -> DataFrame:
 def write_review_table(clean: DataFrame, quarantine: DataFrame, out_dir: str) -> None:
     """Write the clean table partitioned by city and the quarantine, replacing earlier output.
 
-    Partition overwrite is dynamic, so rewriting one city's reviews leaves the
-    others in place; rerunning with the same input gives the same files' rows.
+    Cities that the new output lacks are removed too; rerunning with the same input
+    gives the same files' rows.
     """
-    spark = clean.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (clean.repartition("city").write.mode("overwrite").partitionBy("city")
+    (clean.repartition("city").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("city")
      .parquet(f"{out_dir.rstrip('/')}/reviews_clean"))
     quarantine.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/reviews_quarantine")
