@@ -42,7 +42,8 @@ def project_lv95(spark: SparkSession, root: str) -> DataFrame:
 def unproject_lv95(spark: SparkSession, root: str) -> DataFrame:
     """Grid cell centres in WGS84 degrees."""
     cells = (read_table(spark, root, "grid_concepts")
-             .groupBy("grid_id").agg(cell_centre().alias("centre")).select("grid_id", "centre.*"))
+             .groupBy("grid_id").agg(cell_centre().alias("centre"))
+             .select("grid_id", "centre.x_lv95", "centre.y_lv95"))
     return add_wgs84(cells, "x_lv95", "y_lv95", "latitude", "longitude")
 
 

@@ -21,8 +21,8 @@ SLACK_M = 0.01
 
 
 def cell_centre() -> Column:
-    """The smallest (x, y) of a cell's rows, so both coordinates come from one row."""
-    return F.min(F.when(F.col("x_lv95").isNotNull() & F.col("y_lv95").isNotNull(), F.struct("x_lv95", "y_lv95")))
+    """The smallest (x, y, city) of a cell's rows, so that all three come from one row."""
+    return F.min(F.when(F.col("x_lv95").isNotNull() & F.col("y_lv95").isNotNull(), F.struct("x_lv95", "y_lv95", "city")))
 
 
 def best_concept_per_cell(grid: DataFrame) -> DataFrame:
@@ -30,8 +30,8 @@ def best_concept_per_cell(grid: DataFrame) -> DataFrame:
     p = F.col("success_prob")
     best = F.min(F.when(p.isNotNull(), F.struct((-p).alias("neg"), F.col("concept_name").alias("name"))))
     return grid.groupBy("grid_id").agg(
-        F.min("city").alias("city"), cell_centre().alias("__c"), best.alias("__b")).select(
-        "grid_id", "city", "__c.x_lv95", "__c.y_lv95", F.col("__b.name").alias("best_concept"),
+        F.min("city").alias("__city"), cell_centre().alias("__c"), best.alias("__b")).select(
+        "grid_id", F.coalesce("__c.city", "__city").alias("city"), "__c.x_lv95", "__c.y_lv95", F.col("__b.name").alias("best_concept"),
         (-F.col("__b.neg")).alias("area_potential"))
 
 
@@ -118,8 +118,8 @@ def area_saturation(grid: DataFrame, competitors: DataFrame, labels: DataFrame)
     ``labels`` holds ``row_pos`` and ``success_class`` of labelled rows.
     """
     cells = grid.groupBy("grid_id").agg(
-        F.min("city").alias("city"), cell_centre().alias("__c"), F.avg("success_prob").alias("__mp"))
-    cells = cells.select("grid_id", "city", "__c.x_lv95", "__c.y_lv95", "__mp")
+        F.min("city").alias("__city"), cell_centre().alias("__c"), F.avg("success_prob").alias("__mp"))
+    cells = cells.select("grid_id", F.coalesce("__c.city", "__city").alias("city"), "__c.x_lv95", "__c.y_lv95", "__mp")
     placed = locate_in_cells(competitors.where(F.col("x").isNotNull()), cells, "row_pos")
     placed = placed.join(labels.select("row_pos", "success_class"), "row_pos", "left")
     per_cell = placed.groupBy("grid_id").agg(
