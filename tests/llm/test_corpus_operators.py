@@ -183,6 +183,16 @@ def test_suffix_tree_beats_single_words_on_held_out_text(spark):
     assert all(r["score"] <= 0 for r in found.values())
 
 
+def test_suffix_tree_keeps_rare_and_long_contexts(spark):
+    # made-up texts: ten rare pairs in 200,000 other words, and words that depend on the third word before
+    learnt = [text(i, 20_000) for i in range(10)] + ["amber falcon"] * 10 + ["one x y first", "two x y second"] * 100
+    asked = ["amber falcon", "one x y first", "one x y second"]
+    table = spark.createDataFrame(list(enumerate(learnt + asked)), "doc_id int, text string")
+    found = suffix_tree.score_texts(table, F.col("doc_id") < len(learnt)).filter("not learnt").orderBy("doc_id").collect()
+    assert found[0]["score"] > found[0]["base_score"] + 3
+    assert found[1]["score"] > found[2]["score"] + 1
+
+
 def test_toxicity_finds_insults_also_with_inserted_characters(spark):
     insults = ["grumbler", "blockhead", "nitwit"]
     bad = [f"{text(i, 20)}. You are a {insults[i % 3]} {text(i + 900, 5)}" for i in range(120)]
