@@ -35,6 +35,8 @@ LEAST_SHARE, LEAST_RATIO = 0.01, 15
 CAUTION = 20.0
 #: Response from which a window is judged.
 GATE = -0.3
+#: In a landmark: any one character, which belongs to no subsequence.
+ANY = b"\0"
 WORD = re.compile(rb"[^\x20\t-\r]+")
 SENTENCE = re.compile(rb"[^.!?\n]+")
 
@@ -70,6 +72,11 @@ def responses(data: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return total[np.minimum(np.arange(len(data)) + WINDOW, len(data))] - total[:-1]
 
 
+def separated(stem: bytes, fill: bytes = ANY) -> bytes:
+    """The stem after a blank, with a character between all letters."""
+    return b" " + fill.join(stem[i: i + 1] for i in range(len(stem)))
+
+
 def _features(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(indices, weights) of the subsequences of windows, one row per string.
 
@@ -77,8 +84,8 @@ def _features(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """
     codes = np.full((len(strings), WINDOW + 6), -(1 << 18), np.int64)
     for i, s in enumerate(strings):
-        own = CODES[np.frombuffer(s[: WINDOW + 6], np.uint8)]
-        codes[i, : len(own)] = own
+        own = np.frombuffer(s[: WINDOW + 6], np.uint8)
+        codes[i, : len(own)] = np.where(own == ANY[0], codes[i, : len(own)], CODES[own])
     first = np.arange(WINDOW)
     index = [(codes[:, first] << 12) + (codes[:, first + 1 + a] << 6) + codes[:, first + 2 + a + b] for a, b in GAPS]
     weight = np.repeat([DECAY ** (a + b) for a, b in GAPS], WINDOW).astype(np.float32)
@@ -127,11 +134,16 @@ def telling_stems(toxic: Sequence[bytes], clean: Sequence[bytes], most: int = LA
 
 
 class Span:
-    """The span of landmark windows in the kernel's feature space (Nyström)."""
+    """The span of landmark windows in the kernel's feature space (Nyström).
+
+    ``apart`` are further landmarks for likeness alone. They share a subsequence with a
+    window only where its gaps are the same too.
+    """
 
-    def __init__(self, marks: Sequence[bytes]) -> None:
+    def __init__(self, marks: Sequence[bytes], apart: Sequence[bytes] = ()) -> None:
         index, weight = _features(marks)
-        self.known = np.unique(index)
+        spaced = _features(apart)[0]
+        self.known = np.unique(np.concatenate([index, spaced]))
         self.row = np.full(1 << 18, len(self.known), np.int32)  # the last row stays zero
         self.row[self.known] = np.arange(len(self.known))
         table = np.zeros((len(self.known) + 1, len(marks)))
@@ -139,13 +151,18 @@ class Span:
             np.add.at(table[:, m], self.row[own], weight)
         table[self.row[0]] = 0
         self.whole = (table / np.maximum((table ** 2).sum(0), 1e-9)).astype(np.float32)
+        self.gap = np.repeat(np.arange(len(GAPS)), WINDOW) * len(table)
+        exact = np.zeros((len(GAPS) * len(table), len(apart)))
+        for m, own in enumerate(spaced):
+            np.add.at(exact[:, m], (self.row[own] + self.gap)[own > 0], weight[own > 0])
+        self.exact = (exact / np.maximum((exact ** 2).sum(0), 1e-9)).astype(np.float32)
         table /= np.sqrt((table ** 2).sum(0)) + 1e-9
         values, vectors = np.linalg.eigh(table.T @ table)
         self.base = (table @ (vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3]))).astype(np.float32)
 
-    def _against(self, strings: Sequence[bytes], table: np.ndarray) -> np.ndarray:
+    def _against(self, strings: Sequence[bytes], table: np.ndarray, gap: np.ndarray | int = 0) -> np.ndarray:
         index, weight = _features(strings)
-        return np.concatenate([np.einsum("nkm,k->nm", table[self.row[part]], weight, optimize=True)
+        return np.concatenate([np.einsum("nkm,k->nm", table[self.row[part] + gap], weight, optimize=True)
                                for part in np.array_split(index, len(index) // 500 + 1)])
 
     def project(self, strings: Sequence[bytes]) -> np.ndarray:
@@ -154,7 +171,8 @@ class Span:
 
     def likeness(self, strings: Sequence[bytes]) -> np.ndarray:
         """Fourth power of the share of each landmark that a window holds; partial likeness hardly counts."""
-        return np.minimum(self._against(strings, self.whole), 1.2) ** 4
+        held = np.hstack([self._against(strings, self.whole), self._against(strings, self.exact, self.gap)])
+        return np.minimum(held, 1.2) ** 4
 
     def weights(self, w: np.ndarray) -> np.ndarray:
         """A linear machine on the coordinates as one weight per subsequence."""
@@ -202,7 +220,7 @@ def fit(toxic: Sequence[bytes], clean: Sequence[bytes]) -> Machine:
     bad = [seen[i] for i in rng.permutation(len(seen))[:SAMPLE]]
     for stem in stems:
         for fill in b".-*_ ":
-            bad += [b" " + bytes([fill]).join(stem[i: i + 1] for i in range(len(stem)))] * 3
+            bad += [separated(stem, bytes([fill]))] * 3
             bad += [b" " + stem[:i] + bytes([fill]) + stem[i:] for i in range(1, len(stem))]
     good = [b" " + s.strip()[: WINDOW + 5] for t in clean for s in SENTENCE.findall(t)[:2]]
     marks = [b" " + x for x in stems] + good[:LANDMARKS]
@@ -219,7 +237,8 @@ def fit(toxic: Sequence[bytes], clean: Sequence[bytes]) -> Machine:
         hard = sorted(hard, reverse=True)
         good += [x for r, x in hard if r > -1]
         marks += [x for _, x in hard[:LANDMARKS]]
-    span = Span([b" " + x for x in stems])
+    # a separated insult holds little of the plain one, so it has its own landmark
+    span = Span([b" " + x for x in stems], [separated(x) for x in stems])
     near = []
     for t in clean:
         response = responses(np.frombuffer(t, np.uint8), weights) + bias

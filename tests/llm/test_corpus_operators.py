@@ -203,3 +203,14 @@ def test_toxicity_finds_insults_also_with_inserted_characters(spark):
     score = [r["score"] for r in toxicity.score_texts(table, machine).orderBy("doc_id").collect()]
     assert np.mean(np.array(score[:30]) >= 0.5) > 0.95 and np.mean(np.array(score[30:90]) >= 0.5) < 0.05
     assert min(score[90:92]) >= 0.5 and max(score[92:]) < 0.5
+
+
+def test_toxicity_finds_insults_with_a_character_between_all_letters():
+    # made-up insults and texts
+    insults = ["grumbler", "blockhead", "nitwit", "dunce", "stupid"]
+    bad = [f"{text(i, 20)}. You are a {insults[i % 5]} {text(i + 900, 5)}".encode() for i in range(200)]
+    machine = toxicity.fit(bad, [text(i + 5_000, 30).encode() for i in range(240)])
+    margin = lambda t: machine.margins(np.frombuffer(t.encode() + b" " * 18, np.uint8), np.array([0]))[0]
+    apart = [f"{text(i + 7_000, 20)} you {fill.join(x)} {text(i, 5)}" for i, x in enumerate(insults) for fill in ".-* ~"]
+    assert np.mean([margin(t) >= 0 for t in apart]) > 0.9
+    assert np.mean([margin(text(i + 8_000, 30)) >= 0 for i in range(100)]) < 0.05
