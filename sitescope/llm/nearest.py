@@ -162,8 +162,10 @@ def top_k(vectors: DataFrame, asked: Column, k: int = 5, id_col: str = "vec_id",
     kind = "size long, n long, ids binary, rows binary, cells binary"
     picked = stored(shards.select("size", "n", "ids", "rows", "asked", "cells").mapInArrow(pick, kind), "queries")
     joined = lambda name: F.expr(f"aggregate(parts, cast('' as binary), (a, x) -> concat(a, x.{name}))").alias(f"q_{name}")
+    # a hash deals the queries into blocks of about BLOCK, so no task sees them all
+    n_blocks = picked.groupBy("size").agg(F.ceil(F.sum("n") / BLOCK).alias("n_blocks"))
     blocks = stored(
-        picked.withColumn("block", F.floor(F.sum("n").over(Window.partitionBy("size").orderBy(F.xxhash64("rows"))) / BLOCK))
+        picked.join(F.broadcast(n_blocks), "size").withColumn("block", F.pmod(F.xxhash64("rows"), "n_blocks"))
         .groupBy("size", "block").agg(F.collect_list(F.struct("ids", "rows", "cells")).alias("parts"))
         .select("size", "block", *[joined(x) for x in ("ids", "rows", "cells")]), "blocks")
 
@@ -185,8 +187,11 @@ def top_k(vectors: DataFrame, asked: Column, k: int = 5, id_col: str = "vec_id",
     schema = pa.schema([("size", pa.int64()), ("block", pa.int64()), ("shard", pa.int64()), ("bound", pa.binary()),
                         ("found", pa.binary())])
     result = "size long, block long, shard long, bound binary, found binary"
-    home = shards.groupBy("size").agg(F.max_by("shard", "n").alias("shard"))
-    first = stored(blocks.join(home, "size").join(shards, ["size", "shard"]).mapInArrow(search, result), "first")
+    # each block starts in one of the larger shards, not all in the same
+    home = (blocks.select("size", "block").join(shards.select("size", "shard", "n"), "size").groupBy("size", "block")
+            .agg(F.max_by("shard", F.struct(F.floor(F.log2("n")), F.xxhash64("shard", "block"))).alias("shard")))
+    first = stored(blocks.join(home, ["size", "block"]).join(shards, ["size", "shard"])
+                   .repartition("size", "block").mapInArrow(search, result), "first")
     # every block meets every other shard, one tile per task row
     tiles = (blocks.join(first.select("size", "block", "bound", F.col("shard").alias("home")), ["size", "block"])
              .join(shards.select("size", "shard"), "size").filter("shard != home"))

@@ -164,6 +164,20 @@ def test_nearest_equals_brute_force(spark):
     assert rows(found, "query_id", "rank", "vec_id", "score") == sorted(expected, key=str)
 
 
+def test_nearest_deals_queries_over_shards(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    table = spark.createDataFrame([(i, rng.normal(size=3).tolist()) for i in range(800)], "vec_id long, embedding array<double>")
+    table = table.repartition(8, "vec_id")
+    expected = rows(nearest.top_k(table, F.col("vec_id") % 10 == 0), "query_id", "rank", "vec_id", "score")
+    steps, keep = {}, nearest.stored
+    monkeypatch.setattr(nearest, "BLOCK", 10)
+    monkeypatch.setattr(nearest, "stored", lambda df, name: steps.setdefault(name, (df, keep(df, name)))[1])
+    assert rows(nearest.top_k(table, F.col("vec_id") % 10 == 0), "query_id", "rank", "vec_id", "score") == expected
+    assert "Window" not in steps["blocks"][0]._jdf.queryExecution().optimizedPlan().toString()
+    first = steps["first"][1]
+    assert first.select("block").distinct().count() > 1 and first.select("shard").distinct().count() > 1
+
+
 def test_suffix_tree_beats_single_words_on_held_out_text(spark):
     rng = np.random.default_rng(8)
     follow = rng.integers(0, 30, (30, 2))  # each made-up word has two successors
