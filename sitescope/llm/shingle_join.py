@@ -88,26 +88,22 @@ def _prefix(own: np.ndarray, common: np.ndarray, share: np.ndarray) -> np.ndarra
     return own[np.lexsort((own, rank))[:length]] if rank.any() else own[:length]
 
 
-def runs(docs: DataFrame, common: np.ndarray, share: np.ndarray, parts: int) -> DataFrame:
-    """(run, node, n): nodes that share a prefix shingle, each distinct group of nodes once."""
-    shift = np.uint64(64 - (parts - 1).bit_length())
+def runs(docs: DataFrame, common: np.ndarray, share: np.ndarray) -> DataFrame:
+    """(run, node, n): nodes that share a prefix shingle, each distinct group of nodes once.
 
+    A run holds the nodes of one band of sizes. Bands overlap, so two nodes whose sizes
+    allow a link are in one band. Runs are told apart by aggregates alone: no task holds
+    the nodes of a whole run.
+    """
     def deal(batches):
         seen, held, rows = set(), [], 0
 
         def flush():
-            h = np.concatenate([x[0] for x in held])
             count = [len(x[0]) for x in held]
-            node = np.repeat(np.array([x[1] for x in held], np.int64), count)
-            size = np.repeat(np.array([x[2] for x in held], np.int64), count)
-            part = (h >> shift).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
-            cells = np.stack([h.view(np.int64), node, size], 1)[order]
             return pa.RecordBatch.from_arrays(
-                [pa.array(part[order][cuts[:-1]]),
-                 pa.array([cells[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                ["part", "cells"])
+                [pa.array(np.concatenate([x[0] for x in held]).view(np.int64)),
+                 *(pa.array(np.repeat(np.array([x[i] for x in held], np.int64), count)) for i in (1, 2))],
+                ["shingle", "node", "n"])
 
         for _, _, own, key in _sets(batches):
             if key in seen:  # a copy within this task
@@ -115,32 +111,20 @@ def runs(docs: DataFrame, common: np.ndarray, share: np.ndarray, parts: int) ->
             seen.add(key)
             held.append((_prefix(own, common, share), key, len(own)))
             rows += len(held[-1][0])
-            if rows > 1 << 20:
+            if rows > 1 << 18:
                 yield flush()
                 held, rows = [], 0
         if held:
             yield flush()
 
-    def meet(cells: pa.Table) -> pa.Table:
-        x = np.frombuffer(b"".join(cells["cells"].to_pylist()), np.int64).reshape(-1, 3)
-        x = x[np.lexsort((x[:, 1], x[:, 2], x[:, 0]))]  # by shingle, then size
-        same = x[1:, 0] == x[:-1, 0]
-        x = x[np.r_[True, ~(same & (x[1:, 1] == x[:-1, 1]))]]  # copies met from several tasks
-        # nodes whose sizes are too far apart for a link part a run
-        apart = (x[1:, 0] != x[:-1, 0]) | (PARTS * x[:-1, 2] < SHARE * x[1:, 2])
-        first = np.r_[0, np.flatnonzero(apart) + 1]
-        size = np.diff(np.r_[first, len(x)])
-        run = np.add.reduceat(mix(np.ascontiguousarray(x[:, 1]).view(np.uint64)), first)
-        run = mix(run + size.astype(np.uint64))
-        _, once = np.unique(run, return_index=True)
-        once = once[size[once] > 1]
-        take = np.concatenate([np.arange(first[i], first[i] + size[i]) for i in once] or [[]]).astype(int)
-        return pa.table({"run": np.repeat(run[once].view(np.int64), size[once]),
-                         "node": np.ascontiguousarray(x[take, 1]), "n": np.ascontiguousarray(x[take, 2])})
-
-    dealt = docs.select("text").mapInArrow(deal, "part bigint, cells binary")
-    met = dealt.groupBy("part").applyInArrow(meet, "run bigint, node bigint, n bigint")
-    return met.distinct()
+    # copies met in several tasks become one
+    dealt = stored(docs.select("text").mapInArrow(deal, "shingle bigint, node bigint, n bigint").distinct(), "prefixes")
+    band = F.floor(F.log(F.col("n")) / float(np.log(1.001 * PARTS / SHARE)))
+    banded = dealt.withColumn("band", F.explode(F.array(band, band + 1)))
+    found = (banded.groupBy("shingle", "band").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("mark"))
+             .filter("size > 1").groupBy(F.xxhash64("mark", "size").alias("run"))
+             .agg(F.min(F.struct("shingle", "band")).alias("first")).select("run", "first.*"))
+    return banded.join(found, ["shingle", "band"]).select("run", "node", "n")
 
 
 def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -325,7 +309,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     total = docs.count()
     prints = stored(fingerprints(docs, max(1, total // ORDER_SAMPLE)), "prints")
     common, share = common_shingles(prints)
-    met = stored(runs(docs, common, share, max(64, total // 4000)), "runs")
+    met = stored(runs(docs, common, share), "runs")
     sets = stored(shingle_sets(docs, met.select("node").distinct()), "sets")
     # every run first links its nodes to two of its own, which joins most groups of near copies
     ends = met.groupBy("run").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))

@@ -63,6 +63,17 @@ def test_shingle_groups_equal_brute_force(spark, docs):
     assert sorted(kept, key=str) == sorted([1, 2, 3, 4, 7, 9, None], key=str)
 
 
+def test_no_task_holds_all_nodes_of_a_shared_shingle(spark, monkeypatch):
+    template = text(11, 80).split(" ")
+    edited = [" ".join([*template[:70 + i % 10], f"edit{i}", *template[71 + i % 10:]]) for i in range(40)]
+    plans, keep = [], shingle_join.stored
+    monkeypatch.setattr(shingle_join, "stored", lambda df, name: (
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString()), keep(df, name))[1])
+    found = shingle_join.similar_groups(spark.createDataFrame(list(enumerate(edited)), "doc_id int, text string"))
+    assert {r["component"] for r in found.collect()} == {0}
+    assert not any("FlatMapGroupsInArrow" in p for p in plans)
+
+
 def test_personal_data_spans_and_redaction(spark):
     made_up = "Ask ann@mail.example.org or +41 (0)44 123-45-67, host 10.0.0.256 10.0.0.1, card 4111 1111 1111 1111."
     table = spark.createDataFrame([(1, made_up), (2, None), (3, "")], "doc_id int, text string")
