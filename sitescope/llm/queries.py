@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, nearest, pieces, quality, shingle_join, suffix_tree, token_files, toxicity, web_archive
+from . import min_hash, mixing, nearest, pieces, quality, shingle_join, suffix_tree, token_files, toxicity, web_archive
 from . import personal_data as personal_data_search
 from .store import new_folder
 
@@ -47,6 +47,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
         "component", "component_id")
 
 
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that are nearly equal, and whether it stands for the group."""
+    return min_hash.similar_groups(table(spark, folder, "documents")).select(
+        "doc_id", "n_shingles", F.col("component").alias("component_id"),
+        F.col("doc_id").eqNullSafe(F.col("component")).alias("kept"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts by kind, and the spans as text and digest."""
     found = personal_data_search.find_personal_data(

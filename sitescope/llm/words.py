@@ -95,11 +95,11 @@ def hashed_words(texts: pa.Array, hasher: WordHasher) -> Iterator[tuple[int, np.
         yield first, hasher.hashes(data, start, end), np.searchsorted(start, offsets)
 
 
-def shingles(words: np.ndarray) -> np.ndarray:
-    """Distinct hashes, ascending, of a text's word 5-grams; of all its words if there are fewer."""
+def shingles(words: np.ndarray, width: int = SHINGLE) -> np.ndarray:
+    """Distinct hashes, ascending, of a text's runs of ``width`` words; of all its words if there are fewer."""
     if not len(words):
         return words
-    width = min(SHINGLE, len(words))
+    width = min(width, len(words))
     out = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
         out = mix(out * np.uint64(0x9E3779B97F4A7C15) + words[i: i + len(out)])
