@@ -28,6 +28,22 @@ FLAG_COLUMNS = ([f"cuisine_{k}" for k in CUISINE_KEYWORDS]
                 + [f"is_{k}" for k in ESTABLISHMENT_KEYWORDS])
 
 
+def location_features(sites: DataFrame, pool: DataFrame, pois: DataFrame) -> DataFrame:
+    """What only the place of a site decides: points of interest and competitors around it.
+
+    Returns ``row_pos`` with the POI counts, capped distances, competitor counts and local
+    competitor statistics, and the log forms of the counts and distances.
+    """
+    counts = poi.poi_radius_counts(sites, pois).select(
+        "row_pos", *POI_COUNT_COLUMNS, *[f"log_{c}" for c in POI_COUNT_COLUMNS])
+    dists = poi.nearest_poi_distance(sites, pois).select(
+        "row_pos", *DIST_COLUMNS, *[f"log_{c}" for c in DIST_COLUMNS])
+    comp = competition.competitor_radius_stats(sites, pool).select(
+        "row_pos", *COMP_COUNT_COLUMNS, *[c for c in COMP_STAT_COLUMNS if c != "comp200_rating_gap"],
+        *[F.log1p(c).alias(f"log_{c}") for c in COMP_COUNT_COLUMNS])
+    return counts.join(dists, "row_pos").join(comp, "row_pos")
+
+
 def venue_features(sites: DataFrame, pool: DataFrame, pois: DataFrame,
                    cities: attributes.CityVocabulary, *,
                    cap_m: float = DISTANCE_CAP_M) -> DataFrame:
