@@ -19,7 +19,7 @@ from ..operators.market import cell_centre
 from ..plans import features
 from ..session import use_utc
 from ..sources import venues as vsrc
-from ..sources.tables import VENUE_COLUMNS, read_table
+from ..sources.tables import VENUE_COLUMNS, read_table, with_file_position
 
 
 def scan_venues(spark: SparkSession, root: str) -> DataFrame:
@@ -50,8 +50,8 @@ def unproject_lv95(spark: SparkSession, root: str) -> DataFrame:
 def competitor_layer(spark: SparkSession, root: str) -> DataFrame:
     """Venue rows acting as food and drink competitors, with their file position."""
     use_utc(spark)
-    v = vsrc.positioned_venues(spark, root, "pool_row")
-    return competition.competitor_layer(v).select(*VENUE_COLUMNS, "pool_row")
+    return competition.competitor_layer(with_file_position(read_table(spark, root, "venues"), "pool_row")).select(
+        *VENUE_COLUMNS, "pool_row")
 
 
 def _core_and_pool(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

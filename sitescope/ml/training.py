@@ -1,10 +1,7 @@
-"""Model fitting on MLlib: holdout splits, random search over folds, fits and reports.
+"""What all model jobs share: parameter spaces, MLlib fits, holdouts and run folders.
 
-Every fit is a distributed MLlib job on a cached training DataFrame; the
-driver only loops over parameter draws and folds. Holdout rows are split off
-first (seeded hash split, stratified for classifiers) and tuning never sees
-them. The defaults are the full workload (400-1000 trees, 800
-boosting rounds, 20 draws, 5 folds); a ``Budget`` scales it down for checks.
+Holdout rows are split off first (seeded hash split, stratified for classifiers), and
+tuning never sees them.
 """
 
 from __future__ import annotations
@@ -12,8 +9,6 @@ from __future__ import annotations
 import json
 import random
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -23,39 +18,22 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators import metrics, splits
+from ..operators import splits
 from ..session import checkpoint_dir
 
 SEED = 42
 MAX_DEPTH = 30  # MLlib's deepest tree; stands for "no depth limit"
 
 
-@dataclass
-class Budget:
-    """How much work a training job does: draws, folds, trees and boosting rounds."""
+DRAWS = 20
+FOREST_SPACE = {"numTrees": [400, 600, 800, 1000], "maxDepth": [10, 14, 18, MAX_DEPTH],
+                "minInstancesPerNode": [2, 5, 10, 20], "featureSubsetStrategy": ["0.3", "0.5", "0.7", "0.9"]}
 
-    draws: int = 20
-    folds: int = 5
-    rf_trees: tuple[int, ...] = (400, 600, 800, 1000)
-    gbt_rounds: int = 800
-    step_sizes: tuple[float, ...] = (0.02, 0.03, 0.05, 0.08)
-    parallelism: int = 4
 
-
-FULL = Budget()
-
-
-def forest_space(budget: Budget) -> dict[str, list]:
-    return {"numTrees": list(budget.rf_trees), "maxDepth": [10, 14, 18, MAX_DEPTH],
-            "minInstancesPerNode": [2, 5, 10, 20],
-            "featureSubsetStrategy": ["0.3", "0.5", "0.7", "0.9"]}
-
-
-def boosting_space(budget: Budget) -> dict[str, list]:
-    # num_leaves 31..255 and L2 have no MLlib counterpart; depth stands in for leaves.
-    return {"maxIter": [budget.gbt_rounds], "stepSize": list(budget.step_sizes),
-            "maxDepth": [5, 6, 7, 8], "minInstancesPerNode": [20, 40, 60, 100],
-            "featureSubsetStrategy": ["0.7", "0.8", "0.9", "1.0"]}
+def boosting_space(rounds: int, leaves: tuple[int, ...] = (20, 40, 60, 100)) -> dict[str, list]:
+    """Boosted trees of ``rounds`` rounds at different rates and tree sizes; ``leaves``: least rows in one."""
+    return {"maxIter": [rounds], "stepSize": [0.02, 0.03, 0.05, 0.08], "maxDepth": [5, 6, 7, 8],
+            "minInstancesPerNode": list(leaves), "featureSubsetStrategy": ["0.7", "0.8", "0.9", "1.0"]}
 
 
 def sample_params(space: dict[str, list], draws: int, seed: int) -> list[dict]:
@@ -74,79 +52,23 @@ def make_estimator(kind: str, task: str, params: dict, label: str, weight: str |
     return cls(**common, **params)
 
 
-def assemble(df: DataFrame, cols: list[str], fill: float | None = 0.0) -> DataFrame:
-    """Cast features to double, fill NULLs, and add the ``features`` vector."""
-    casted = df.withColumns({c: F.col(c).cast("double") for c in cols})
-    if fill is not None:
-        casted = casted.fillna(fill, cols)
-    return VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep").transform(casted)
-
-
 def prediction_column(df: DataFrame, task: str) -> DataFrame:
     if task == "classification":
         return df.withColumn("prediction", vector_to_array("probability")[1])
     return df
 
 
-def score(df: DataFrame, task: str, label: str) -> float | None:
-    """Mean-over-rows score: R2 for regression, ROC AUC for classification."""
-    if task == "classification":
-        row = metrics.ranking_metrics(df, label=label, score="prediction").first()
-        return row["roc_auc"]
-    row = metrics.regression_metrics(df, y_true=label, y_pred="prediction").first()
-    return row["r2"]
-
-
-@dataclass
-class SearchResult:
-    best_params: dict
-    best_score: float | None
-    history: list[dict] = field(default_factory=list)
-
-
-def fold_pairs(train: DataFrame, fold_col: str) -> list[tuple[DataFrame, DataFrame]]:
-    """(fit rows, validation rows) per fold value: each fold validates once."""
-    folds = [r[0] for r in train.select(fold_col).distinct().orderBy(fold_col).collect()]
-    return [(train.where(F.col(fold_col) != f), train.where(F.col(fold_col) == f)) for f in folds]
-
-
-def random_search(pairs: list[tuple[DataFrame, DataFrame]], kind: str, task: str, label: str,
-                  weight: str | None, space: dict[str, list], budget: Budget,
-                  seed: int = SEED) -> SearchResult:
-    """Score each draw by its mean fold score; the first best draw wins.
-
-    ``pairs`` holds each fold's (fit rows, validation rows), both carrying a
-    ``features`` vector. Fits run concurrently (``budget.parallelism``
-    threads submit independent Spark jobs).
-    """
-    draws = sample_params(space, budget.draws, seed)
-
-    def fit_fold(args):
-        i, params, f = args
-        fit_rows, val_rows = pairs[f]
-        if fit_rows.isEmpty() or val_rows.isEmpty():
-            return i, f, None
-        model = make_estimator(kind, task, params, label, weight, seed).fit(fit_rows)
-        return i, f, score(prediction_column(model.transform(val_rows), task), task, label)
-
-    jobs = [(i, p, f) for i, p in enumerate(draws) for f in range(len(pairs))]
-    with ThreadPoolExecutor(max_workers=max(1, budget.parallelism)) as pool:
-        results = list(pool.map(fit_fold, jobs))
-    history = []
-    for i, params in enumerate(draws):
-        scores = [s for j, _, s in results if j == i and s is not None]
-        mean = sum(scores) / len(scores) if scores else None
-        history.append({"draw": i, "params": params, "fold_scores": scores, "mean_score": mean})
-    best = max((h for h in history if h["mean_score"] is not None),
-               key=lambda h: h["mean_score"], default=history[0])
-    return SearchResult(best_params=best["params"], best_score=best["mean_score"], history=history)
-
-
 def run_dir(df: DataFrame, name: str) -> str:
     """A fresh folder for one run's artefacts under the shared checkpoint directory."""
     return f"{checkpoint_dir(df.sparkSession).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def is_complete(spark, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def write_run_report(spark, out_dir: str, model: PipelineModel | None, report: dict) -> str:
     """Save the model and a JSON report (params, search history, metrics) under ``out_dir``."""
     if model is not None:
@@ -171,7 +93,3 @@ def prepare(df: DataFrame, cols: list[str], fill: float | None = 0.0) -> DataFra
 
 def holdout(df: DataFrame, key_col: str, strata: list[str] | None = None) -> DataFrame:
     return splits.holdout_split(df, key_col, strata)
-
-
-def budget_dict(budget: Budget) -> dict:
-    return asdict(budget)
