@@ -17,7 +17,7 @@ Sub-packages:
   labels, splits, metrics, market queries).
 * ``plans``     -- multi-step datasets (venue features, monthly panel,
   review dynamics, survival table).
-* ``ml``        -- model training, tuning and evaluation on Spark MLlib.
+* ``ml``        -- model training, tuning and evaluation.
 * ``streaming`` -- Structured Streaming versions of the review ingest.
 * ``jobs``      -- ready-to-run jobs taking ``(spark, table_root)``.
 """
