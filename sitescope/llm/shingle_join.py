@@ -22,8 +22,10 @@ from .words import WordHasher, hashed_words, mix, shingles
 
 #: Two sets link when PARTS * overlap >= SHARE * union.
 SHARE, PARTS = 75, 100
-GROUPS = 64
+GROUPS = 256
 LEAF = 64
+#: A node as a point: its shingles in each group, up to 255, and in all.
+POINT = np.dtype([("counts", "u1", GROUPS), ("n", "<i8")])
 #: Nodes of a run that one task compares at once.
 TILE = 20_000
 #: Documents from which common shingles are learnt; they only order the shingles.
@@ -36,6 +38,21 @@ def needed(n, m):
     return -(-SHARE * (n + m) // (PARTS + SHARE))
 
 
+def points_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """A column of packed points as one array."""
+    return np.frombuffer(b"".join(column.to_pylist()), POINT)
+
+
+def most_shared(x: np.ndarray, y: np.ndarray, over_x: np.ndarray, over_y: np.ndarray) -> np.ndarray:
+    """Upper bound of the overlap: summed minima of the counts, plus what full counts leave out."""
+    return np.minimum(x, y).sum(-1, dtype=np.int64) + np.minimum(over_x, over_y)
+
+
+def beyond(points: np.ndarray) -> np.ndarray:
+    """Shingles that full counts leave out."""
+    return points["n"] - points["counts"].sum(-1, dtype=np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, int]]:
     """(batch, row, shingle set, fingerprint of the set) of every text with a word."""
     hasher = WordHasher()
@@ -49,22 +66,24 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, i
 
 
 def fingerprints(docs: DataFrame, sampled: int) -> DataFrame:
-    """(id, n_shingles, node, probe) of each row; probe: the set itself for 1 in ``sampled`` nodes."""
+    """(id, n_shingles, node, point, probe) of each row; probe: the set itself for 1 in ``sampled`` nodes."""
 
     def run(batches):
         for batch in batches:
             n = np.zeros(len(batch), np.int64)
-            node, probe = [None] * len(batch), [None] * len(batch)
+            node, point, probe = ([None] * len(batch) for _ in range(3))
             for _, row, own, key in _sets(iter([batch])):
                 n[row], node[row] = len(own), key
+                held = np.bincount((own >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS)
+                point[row] = np.array((np.minimum(held, 255), len(own)), POINT).tobytes()
                 if key % sampled == 0:
                     probe[row] = own.view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n), pa.array(node, pa.int64()),
-                 pa.array(probe, pa.list_(pa.int64()))], ["id", "n_shingles", "node", "probe"])
+                [batch.column("id"), pa.array(n), pa.array(node, pa.int64()), pa.array(point, pa.binary()),
+                 pa.array(probe, pa.list_(pa.int64()))], ["id", "n_shingles", "node", "point", "probe"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, n_shingles bigint, node bigint, probe array<bigint>")
+    return docs.mapInArrow(run, f"id {kind}, n_shingles bigint, node bigint, point binary, probe array<bigint>")
 
 
 def common_shingles(prints: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -89,11 +108,12 @@ def _prefix(own: np.ndarray, common: np.ndarray, share: np.ndarray) -> np.ndarra
 
 
 def runs(docs: DataFrame, common: np.ndarray, share: np.ndarray) -> DataFrame:
-    """(run, node, n): nodes that share a prefix shingle, each distinct group of nodes once.
+    """(run, node): nodes that share a prefix shingle, each distinct group of nodes once.
 
     A run holds the nodes of one band of sizes. Bands overlap, so two nodes whose sizes
     allow a link are in one band. Runs are told apart by aggregates alone: no task holds
-    the nodes of a whole run.
+    the nodes of a whole run. Few shingles occur in two nodes; the others are dropped
+    before any row is dealt by band.
     """
     def deal(batches):
         seen, held, rows = set(), [], 0
@@ -117,18 +137,21 @@ def runs(docs: DataFrame, common: np.ndarray, share: np.ndarray) -> DataFrame:
         if held:
             yield flush()
 
-    # copies met in several tasks become one
-    dealt = stored(docs.select("text").mapInArrow(deal, "shingle bigint, node bigint, n bigint").distinct(), "prefixes")
+    dealt = stored(docs.select("text").mapInArrow(deal, "shingle bigint, node bigint, n bigint"), "prefixes")
+    shared = stored(dealt.groupBy("shingle").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
+                    .filter("lo < hi").select("shingle"), "shared")
     band = F.floor(F.log(F.col("n")) / float(np.log(1.001 * PARTS / SHARE)))
-    banded = dealt.withColumn("band", F.explode(F.array(band, band + 1)))
+    # copies met in several tasks become one
+    banded = stored(dealt.join(shared, "shingle").distinct()
+                    .select("shingle", "node", F.explode(F.array(band, band + 1)).alias("band")), "banded")
     found = (banded.groupBy("shingle", "band").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("mark"))
              .filter("size > 1").groupBy(F.xxhash64("mark", "size").alias("run"))
              .agg(F.min(F.struct("shingle", "band")).alias("first")).select("run", "first.*"))
-    return banded.join(found, ["shingle", "band"]).select("run", "node", "n")
+    return banded.join(found, ["shingle", "band"]).select("run", "node")
 
 
 def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, counts, elements) of ``nodes``; counts: the R-tree point, elements: the whole set."""
+    """(node, elements) of ``nodes``; elements: the whole set, ascending."""
     slot = F.col("node").bitwiseAND(F.lit(FILTER_BITS - 1))
     words = (nodes.select(F.shiftright(slot, 6).alias("at"),
                           F.expr("shiftleft(1L, cast(node & 63 as int))").alias("bit"))
@@ -142,11 +165,8 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
         def flush():
             node, sets = zip(*out)
-            points = [np.bincount((x >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS)
-                      .astype(np.int32).tobytes() for x in sets]
             return pa.RecordBatch.from_arrays(
-                [pa.array(node, pa.int64()), pa.array(points, pa.binary()),
-                 pa.array([packed(x) for x in sets], pa.binary())], ["node", "counts", "elements"])
+                [pa.array(node, pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], ["node", "elements"])
 
         for _, _, own, key in _sets(batches):
             at = key & (FILTER_BITS - 1)
@@ -160,46 +180,44 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         if out:
             yield flush()
 
-    found = docs.select("text").mapInArrow(run, "node bigint, counts binary, elements binary")
+    found = docs.select("text").mapInArrow(run, "node bigint, elements binary")
     return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
-def packed(own: np.ndarray) -> bytes:
-    """The low five bytes of each hash, which still tell shingles apart within a pair of texts."""
-    return own.view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
-
+def sides(pairs: DataFrame, table: DataFrame, column: str, test) -> DataFrame:
+    """The rows (a, b) of ``pairs`` for which ``test`` holds on the column's values of both nodes."""
+    def run(batches):
+        for batch in batches:
+            yield batch.select(["a", "b"]).filter(pa.array(test(batch.column("x"), batch.column("y")), pa.bool_()))
 
-def overlap(a: bytes, b: bytes) -> int:
-    """Number of elements that two packed sets share."""
-    both = np.zeros(((len(a) + len(b)) // 5, 8), np.uint8)
-    both[:, :5] = np.frombuffer(a + b, np.uint8).reshape(-1, 5)
-    both = np.sort(both.view(np.uint64).ravel())
-    return int(np.count_nonzero(both[1:] == both[:-1]))
+    left = table.select(F.col("node").alias("a"), F.col(column).alias("x"))
+    right = table.select(F.col("node").alias("b"), F.col(column).alias("y"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
 
-def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rows (a, b) of ``pairs`` whose sets link.
+def within_bound(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """The rows (a, b) of ``pairs`` that the bound on their points leaves."""
+    def test(x, y):
+        x, y = points_of(x), points_of(y)
+        return most_shared(x["counts"], y["counts"], beyond(x), beyond(y)) >= needed(x["n"], y["n"])
 
-    The count vectors are compared first; only pairs that they leave meet their full sets.
-    """
-    def sides(column: str, test):
-        def run(batches):
-            for batch in batches:
-                x, y = (batch.column(c).to_pylist() for c in ("x", "y"))
-                yield batch.select(["a", "b"]).filter(pa.array([test(i, j) for i, j in zip(x, y)], pa.bool_()))
+    return sides(pairs, points, "point", test)
 
-        left = sets.select(F.col("node").alias("a"), F.col(column).alias("x"))
-        right = sets.select(F.col("node").alias("b"), F.col(column).alias("y"))
-        return lambda rows: rows.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
-    def reachable(x: bytes, y: bytes) -> bool:
-        x, y = np.frombuffer(x, np.int32), np.frombuffer(y, np.int32)
-        return np.minimum(x, y).sum() >= needed(x.sum(), y.sum())
+def verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows (a, b) of the stored table ``pairs`` whose full sets link.
 
+    Only sets of nodes in a pair are built and moved.
+    """
     def linked(x: bytes, y: bytes) -> bool:
-        return overlap(x, y) >= needed(len(x) // 5, len(y) // 5)
+        both = np.sort(np.frombuffer(x + y, np.uint64), kind="stable")
+        return int(np.count_nonzero(both[1:] == both[:-1])) >= needed(len(x) // 8, len(y) // 8)
+
+    def test(x, y):
+        return [linked(i.as_py(), j.as_py()) for i, j in zip(x, y)]
 
-    return sides("elements", linked)(sides("counts", reachable)(pairs))
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return sides(pairs, stored(shingle_sets(docs, nodes), "sets"), "elements", test)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -220,8 +238,7 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
-def search_run(node: np.ndarray, root: np.ndarray, size: np.ndarray, points: np.ndarray,
-               most: int) -> tuple[np.ndarray, np.ndarray, bool]:
+def search_run(node: np.ndarray, root: np.ndarray, points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, bool]:
     """Pairs of a run in different components whose bound allows a link.
 
     An R-tree packed by size has leaves of ``LEAF`` points under boxes of coordinate
@@ -229,19 +246,20 @@ def search_run(node: np.ndarray, root: np.ndarray, size: np.ndarray, points: np.
     needed overlap, and gives its ``most`` best partners of higher order. The flag tells
     whether any partner was left for a later search.
     """
-    order = np.lexsort((node, size))
-    node, root, size, points = node[order], root[order], size[order], points[order]
+    order = np.lexsort((node, points["n"]))
+    node, root, size, over, points = (x[order] for x in (node, root, points["n"], beyond(points), points["counts"]))
     leaves = [slice(i, i + LEAF) for i in range(0, len(node), LEAF)]
     box = np.stack([points[s].max(0) for s in leaves])
     least, largest = np.array([size[s][0] for s in leaves]), np.array([size[s][-1] for s in leaves])
+    most_over = np.array([over[s].max() for s in leaves])
     a, b, cut = [], [], False
     for i in range(len(node) - 1):
-        reach = np.minimum(box, points[i]).sum(1) >= needed(size[i], np.maximum(least, size[i]))
+        reach = most_shared(box, points[i], most_over, over[i]) >= needed(size[i], np.maximum(least, size[i]))
         reach &= (np.arange(len(leaves)) >= i // LEAF) & (largest >= size[i])
         near = np.concatenate([np.arange(leaves[k].start, min(leaves[k].stop, len(node)))
                                for k in np.flatnonzero(reach)] or [np.zeros(0, int)])
         near = near[(near > i) & (root[near] != root[i])]
-        bound = np.minimum(points[near], points[i]).sum(1) - needed(size[near], size[i])
+        bound = most_shared(points[near], points[i], over[near], over[i]) - needed(size[near], size[i])
         near, bound = near[bound >= 0], bound[bound >= 0]
         if len(near) > most:
             cut, near = True, near[np.argsort(-bound, kind="stable")[:most]]
@@ -250,7 +268,7 @@ def search_run(node: np.ndarray, root: np.ndarray, size: np.ndarray, points: np.
     return np.concatenate(a), np.concatenate(b), cut
 
 
-def open_pairs(met: DataFrame, sets: DataFrame, roots: DataFrame, most: int) -> DataFrame:
+def open_pairs(met: DataFrame, points: DataFrame, roots: DataFrame, most: int) -> DataFrame:
     """(a, b, cut) that the R-trees of runs with several components leave for verification."""
     known = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     left = (known.groupBy("run").agg(F.min("root").alias("lo"), F.max("root").alias("hi"),
@@ -260,8 +278,8 @@ def open_pairs(met: DataFrame, sets: DataFrame, roots: DataFrame, most: int) ->
     own, other = F.pmod(F.xxhash64("node"), F.col("tiles")), F.col("other")
     tiled = (known.join(left, "run").withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
              .select(F.xxhash64("run", F.least(own, other), F.greatest(own, other)).alias("tile"),
-                     "node", "root", "n")
-             .join(sets.select("node", "counts"), "node"))
+                     "node", "root")
+             .join(points, "node"))
 
     def run(batches):
         rest = None
@@ -276,13 +294,13 @@ def open_pairs(met: DataFrame, sets: DataFrame, roots: DataFrame, most: int) ->
             done = len(tile) if batch is None else int(np.searchsorted(tile, tile[-1]))
             if not done:
                 continue
-            node, root, n = (rest[c].to_numpy()[:done] for c in ("node", "root", "n"))
-            points = np.frombuffer(b"".join(rest["counts"][:done].to_pylist()), np.int32).reshape(-1, GROUPS)
+            node, root = (rest[c].to_numpy()[:done] for c in ("node", "root"))
+            held = points_of(rest["point"][:done])
             cuts = np.r_[0, np.flatnonzero(np.diff(tile[:done])) + 1, done]
             rest = rest.slice(done).combine_chunks()
             for i, j in zip(cuts, cuts[1:]):
                 if j - i > 1:
-                    a, b, cut = search_run(node[i:j], root[i:j], n[i:j], points[i:j], most)
+                    a, b, cut = search_run(node[i:j], root[i:j], held[i:j], most)
                     if len(a):
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(a), pa.array(b), pa.array(np.full(len(a), cut))], ["a", "b", "cut"])
@@ -310,24 +328,28 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     prints = stored(fingerprints(docs, max(1, total // ORDER_SAMPLE)), "prints")
     common, share = common_shingles(prints)
     met = stored(runs(docs, common, share), "runs")
-    sets = stored(shingle_sets(docs, met.select("node").distinct()), "sets")
+    points = stored(prints.select("node", "point").join(met.select("node").distinct(), "node", "left_semi")
+                    .dropDuplicates(["node"]), "points")
     # every run first links its nodes to two of its own, which joins most groups of near copies
     ends = met.groupBy("run").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
     pairs = (met.join(ends, "run").select("node", F.explode(F.array("lo", "hi")).alias("end"))
              .filter("node != end").select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b"))
              .distinct())
-    links = stored(verify(pairs, sets), "links")
-    most = 4
+    tried = stored(within_bound(pairs, points), "pairs")
+    links = stored(verify(tried, docs), "links")
+    roots, most = components(links), 4
     while True:
-        roots = components(links)
-        pairs = stored(open_pairs(met, sets, roots, most), "pairs")
-        if pairs.isEmpty():
-            break
-        new = stored(verify(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                            .distinct(), sets), "links")
-        links = links.union(new)
-        if pairs.filter("cut").isEmpty():
-            roots = components(links) if not new.isEmpty() else roots
+        found = stored(open_pairs(met, points, roots, most), "pairs")
+        # refuted pairs are not compared again
+        pairs = stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                       .join(tried, ["a", "b"], "left_anti"), "pairs")
+        if not pairs.isEmpty():
+            new = stored(verify(pairs, docs), "links")
+            tried = tried.union(pairs)
+            if not new.isEmpty():
+                links = links.union(new)
+                roots = components(links)
+        if found.filter("cut").isEmpty():
             break
         most *= 16
     named = prints.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
