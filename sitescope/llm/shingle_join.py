@@ -192,7 +192,8 @@ def sides(pairs: DataFrame, table: DataFrame, column: str, test) -> DataFrame:
 
     left = table.select(F.col("node").alias("a"), F.col(column).alias("x"))
     right = table.select(F.col("node").alias("b"), F.col(column).alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
+    # the first rounds give each b one partner, so its value moves once, to that of a
+    return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
 
 def within_bound(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -335,7 +336,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = (met.join(ends, "run").select("node", F.explode(F.array("lo", "hi")).alias("end"))
              .filter("node != end").select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b"))
              .distinct())
-    tried = stored(within_bound(pairs, points), "pairs")
+    # one partner is enough for now; the search below finds what stays apart
+    tried = stored(within_bound(pairs, points).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "pairs")
     links = stored(verify(tried, docs), "links")
     roots, most = components(links), 4
     while True:
