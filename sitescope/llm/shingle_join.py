@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .store import stored
@@ -184,25 +184,31 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
-def sides(pairs: DataFrame, table: DataFrame, column: str, test) -> DataFrame:
-    """The rows (a, b) of ``pairs`` for which ``test`` holds on the column's values of both nodes."""
-    def run(batches):
-        for batch in batches:
-            yield batch.select(["a", "b"]).filter(pa.array(test(batch.column("x"), batch.column("y")), pa.bool_()))
-
+def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """(a, b, x, y): ``pairs`` with the column's values of both nodes."""
     left = table.select(F.col("node").alias("a"), F.col(column).alias("x"))
     right = table.select(F.col("node").alias("b"), F.col(column).alias("y"))
     # the first rounds give each b one partner, so its value moves once, to that of a
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
+    return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y")
 
 
 def within_bound(pairs: DataFrame, points: DataFrame) -> DataFrame:
-    """The rows (a, b) of ``pairs`` that the bound on their points leaves."""
-    def test(x, y):
-        x, y = points_of(x), points_of(y)
-        return most_shared(x["counts"], y["counts"], beyond(x), beyond(y)) >= needed(x["n"], y["n"])
+    """(a, b, margin) of the ``pairs`` that the bound on their points leaves; margin: its share above the need."""
+    def run(batches):
+        for batch in batches:
+            x, y = (points_of(batch.column(c)) for c in ("x", "y"))
+            need = needed(x["n"], y["n"])
+            margin = pa.array(most_shared(x["counts"], y["counts"], beyond(x), beyond(y)) / np.maximum(need, 1) - 1)
+            out = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), margin], ["a", "b", "margin"])
+            yield out.filter(pa.array(margin.to_numpy() >= 0))
 
-    return sides(pairs, points, "point", test)
+    return with_both(pairs, points, "point").mapInArrow(run, "a bigint, b bigint, margin double")
+
+
+def best_partners(pairs: DataFrame, most: int) -> DataFrame:
+    """For each b of ``pairs`` (a, b, margin) the ``most`` partners of largest margin."""
+    order = Window.partitionBy("b").orderBy(F.desc("margin"), "a")
+    return pairs.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most).select("a", "b")
 
 
 def verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -214,11 +220,13 @@ def verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         both = np.sort(np.frombuffer(x + y, np.uint64), kind="stable")
         return int(np.count_nonzero(both[1:] == both[:-1])) >= needed(len(x) // 8, len(y) // 8)
 
-    def test(x, y):
-        return [linked(i.as_py(), j.as_py()) for i, j in zip(x, y)]
+    def run(batches):
+        for batch in batches:
+            same = [linked(i.as_py(), j.as_py()) for i, j in zip(batch.column("x"), batch.column("y"))]
+            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return sides(pairs, stored(shingle_sets(docs, nodes), "sets"), "elements", test)
+    return with_both(pairs, stored(shingle_sets(docs, nodes), "sets"), "elements").mapInArrow(run, "a bigint, b bigint")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -239,8 +247,9 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
-def search_run(node: np.ndarray, root: np.ndarray, points: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Pairs of a run in different components whose bound allows a link.
+def search_run(node: np.ndarray, root: np.ndarray, points: np.ndarray,
+               most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+    """Pairs of a run in different components whose bound allows a link, and their margins.
 
     An R-tree packed by size has leaves of ``LEAF`` points under boxes of coordinate
     maxima. Each point descends only into boxes whose minima with it can reach the
@@ -253,24 +262,26 @@ def search_run(node: np.ndarray, root: np.ndarray, points: np.ndarray, most: int
     box = np.stack([points[s].max(0) for s in leaves])
     least, largest = np.array([size[s][0] for s in leaves]), np.array([size[s][-1] for s in leaves])
     most_over = np.array([over[s].max() for s in leaves])
-    a, b, cut = [], [], False
+    a, b, margin, cut = [], [], [], False
     for i in range(len(node) - 1):
         reach = most_shared(box, points[i], most_over, over[i]) >= needed(size[i], np.maximum(least, size[i]))
         reach &= (np.arange(len(leaves)) >= i // LEAF) & (largest >= size[i])
         near = np.concatenate([np.arange(leaves[k].start, min(leaves[k].stop, len(node)))
                                for k in np.flatnonzero(reach)] or [np.zeros(0, int)])
         near = near[(near > i) & (root[near] != root[i])]
-        bound = most_shared(points[near], points[i], over[near], over[i]) - needed(size[near], size[i])
+        bound = most_shared(points[near], points[i], over[near], over[i]) / needed(size[near], size[i]) - 1
         near, bound = near[bound >= 0], bound[bound >= 0]
         if len(near) > most:
-            cut, near = True, near[np.argsort(-bound, kind="stable")[:most]]
+            best = np.argsort(-bound, kind="stable")[:most]
+            cut, near, bound = True, near[best], bound[best]
         a.append(np.full(len(near), node[i]))
         b.append(node[near])
-    return np.concatenate(a), np.concatenate(b), cut
+        margin.append(bound)
+    return np.concatenate(a), np.concatenate(b), np.concatenate(margin), cut
 
 
 def open_pairs(met: DataFrame, points: DataFrame, roots: DataFrame, most: int) -> DataFrame:
-    """(a, b, cut) that the R-trees of runs with several components leave for verification."""
+    """(a, b, margin, cut) that the R-trees of runs with several components leave for verification."""
     known = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     left = (known.groupBy("run").agg(F.min("root").alias("lo"), F.max("root").alias("hi"),
                                      F.count(F.lit(1)).alias("size"))
@@ -301,13 +312,14 @@ def open_pairs(met: DataFrame, points: DataFrame, roots: DataFrame, most: int) -
             rest = rest.slice(done).combine_chunks()
             for i, j in zip(cuts, cuts[1:]):
                 if j - i > 1:
-                    a, b, cut = search_run(node[i:j], root[i:j], held[i:j], most)
+                    a, b, margin, cut = search_run(node[i:j], root[i:j], held[i:j], most)
                     if len(a):
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(a), pa.array(b), pa.array(np.full(len(a), cut))], ["a", "b", "cut"])
+                            [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(margin),
+                             pa.array(np.full(len(a), cut))], ["a", "b", "margin", "cut"])
 
     return (tiled.repartition("tile").sortWithinPartitions("tile")
-            .mapInArrow(run, "a bigint, b bigint, cut boolean"))
+            .mapInArrow(run, "a bigint, b bigint, margin double, cut boolean"))
 
 
 def _ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -337,21 +349,23 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
              .filter("node != end").select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b"))
              .distinct())
     # one partner is enough for now; the search below finds what stays apart
-    tried = stored(within_bound(pairs, points).groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "pairs")
+    tried = stored(best_partners(within_bound(pairs, points), 1), "pairs")
     links = stored(verify(tried, docs), "links")
-    roots, most = components(links), 4
+    roots, most = components(links), 1
     while True:
         found = stored(open_pairs(met, points, roots, most), "pairs")
         # refuted pairs are not compared again
-        pairs = stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        fresh = stored(found.groupBy("a", "b").agg(F.max("margin").alias("margin"))
                        .join(tried, ["a", "b"], "left_anti"), "pairs")
+        pairs = stored(best_partners(fresh, most), "pairs")
+        left = fresh.count() > pairs.count() or not found.filter("cut").isEmpty()
         if not pairs.isEmpty():
             new = stored(verify(pairs, docs), "links")
             tried = tried.union(pairs)
             if not new.isEmpty():
                 links = links.union(new)
                 roots = components(links)
-        if found.filter("cut").isEmpty():
+        if not left:
             break
         most *= 16
     named = prints.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
