@@ -1,6 +1,6 @@
 """Structured Streaming ingest of the review log and a live monthly rollup.
 
-Both streams write through ``foreachBatch`` into an upsert log: every
+The stream writes through ``foreachBatch`` into an upsert log: every
 micro-batch writes the rows it changed under ``epoch=<batch id>``, replacing
 that folder if the batch is replayed after a failure, and the current table
 is the latest row per key across epochs. Together with the checkpointed
@@ -9,9 +9,8 @@ restarted from its checkpoint neither loses nor double counts a review.
 
 * ingest: streaming ``max_by`` per ``review_id`` (the latest scrape wins),
   emitted in update mode; the reader splits usable rows from the quarantine.
-* rollup: re-scrapes are dropped by a stateful per-``review_id``
-  deduplication, then count, sum and sum of squares per venue and month are
-  kept in state, so a review arriving 700 days late still lands in its month.
+* rollup: computed from the ingested reviews when read, so a review arriving
+  700 days late lands in its month and a later scrape corrects an earlier one.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.monthly import month_of
+from ..operators.monthly import monthly_rollup
 from ..sources.reviews import REVIEW_COLUMNS, city_from_source, parse_review_ts
 from ..sources.tables import REVIEWS_SCHEMA, finite_or_null, table_path
 
@@ -81,31 +80,10 @@ def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFra
     return clean, quarantine
 
 
-def start_rollup(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Start the monthly rollup stream over deduplicated usable reviews."""
-    raw = review_stream(spark, root)
-    once = raw.dropDuplicates(["review_id"])
-    usable = once.select(
-        "place_id", city_from_source(F.col("source_file")).alias("city"),
-        parse_review_ts(F.col("review_date")).alias("review_ts"),
-        finite_or_null(F.col("rating")).alias("rating"),
-    ).where(F.col("review_ts").isNotNull() & F.col("rating").isNotNull())
-    agg = usable.groupBy("city", "place_id", month_of(F.col("review_ts")).alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
-        F.sum(F.col("rating") * F.col("rating")).alias("ss"))
-    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_epoch(out_dir)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
 def read_rollup(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current monthly rollup from the rollup upsert log (latest epoch per key)."""
-    log = spark.read.parquet(out_dir)
-    latest = _latest_per_key(log, ["city", "place_id", "month"], [F.desc("epoch")])
-    n, s, ss = F.col("n"), F.col("s"), F.col("ss")
-    var = (ss - s * s / n) / (n - 1)
-    return latest.select(
-        "city", "place_id", "month", n.cast("bigint").alias("reviews_m"), (s / n).alias("avg_rating_m"),
-        F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("rating_std_m"))
+    """Current monthly rollup of the ingested reviews.
+
+    It counts the latest scrape of each review, so one that arrives again with another
+    time, venue or rating leaves its old month and enters the new one.
+    """
+    return monthly_rollup(read_ingested(spark, out_dir)[0])
