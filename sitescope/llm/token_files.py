@@ -114,7 +114,6 @@ class WaveletMatrix:
 def encoder(definition: str) -> Callable[[list[str]], list[np.ndarray]]:
     """Encodes texts with a ``tokenizers`` definition whose words begin with their blank."""
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     encode = ChunkEncoder(lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
     def run(texts: list[str]) -> list[np.ndarray]:

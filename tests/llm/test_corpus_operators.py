@@ -132,6 +132,18 @@ def test_wavelet_matrix_answers_like_an_array():
     assert len(token_files.WaveletMatrix.build(ids[:0]).tokens()) == 0
 
 
+def test_special_tokens_as_in_the_library(tokenizers_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as f:
+        encode = token_files.encoder(f.read())
+    # made-up texts that hold the name of a special token
+    texts = ["one<|endoftext|>two", "<|endoftext|>", "a <|endoftext|> b", " <|endoftext|>  c", "plain text", ""]
+    library = Tokenizer.from_file(path)
+    assert [x.tolist() for x in encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_round_trip(spark, docs, tokenizers_dir):
     from tokenizers import Tokenizer
 
