@@ -3,25 +3,26 @@
 A payload longer than a chunk becomes several segments (the format's ``continuation``
 records), so no step after the page's own row holds a whole payload. Each segment
 carries the digest of the payload up to its end. Pages whose payload was already stored
-become ``revisit`` records that point to the first one.
+become ``revisit`` records that point to the first one. Each record is a gzip member of its
+own, so common readers can open a file at any record.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import zlib
+import io
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 CHUNK = 1 << 20
-#: Bytes of records from which an archive file is closed.
+#: Compressed bytes of records from which an archive file is closed.
 ARCHIVE = 32 << 20
 #: Shorter payloads are always stored.
 LEAST_REPEAT = 100
@@ -30,21 +31,31 @@ RECORD = "urn:page:"
 
 
 def with_first_copies(pages: DataFrame, least: int = LEAST_REPEAT) -> DataFrame:
-    """``pages`` (id, url, payload) with ``refers_to``: the smallest id with an equal payload.
+    """``pages`` (id, url, payload) with ``row``, a number of its own, and ``first``.
 
-    It is null for that page itself, for short payloads and where no equal page has an id.
+    ``first`` is the (id, row) of the smallest id with an equal payload. It is null for rows
+    with that id, for short payloads and where no equal page has an id. ``pages`` is read
+    twice and must give its rows in the same order each time, as stored tables do.
     """
-    marked = pages.withColumn("digest", F.sha2("payload", 256)).withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
+    marked = pages.withColumns({"row": F.monotonically_increasing_id(), "digest": F.sha2("payload", 256),
+                                "salt": F.pmod(F.xxhash64("id"), F.lit(SALTS))})
     first = (marked.filter(F.octet_length("payload") >= least).groupBy("digest")
-             .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1 and first is not null")
+             .agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "row"))).alias("first"), F.count(F.lit(1)).alias("n"))
+             .filter("n > 1 and first is not null")
              .select("digest", "first", F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")).alias("salt")))
     return marked.join(first, ["digest", "salt"], "left").select(
-        "id", "url", "payload", "digest", F.when(~F.col("first").eqNullSafe(F.col("id")), F.col("first")).alias("refers_to"))
+        "id", "url", "payload", "digest", "row", F.when(~F.col("first.id").eqNullSafe(F.col("id")), F.col("first")).alias("first"))
+
+
+def record_id(page: dict) -> str:
+    """Name of a page's record: its page id and row number."""
+    return f"{RECORD}{'' if page['id'] is None else page['id']}:{page['row']}"
 
 
 def record(headers: dict[str, object], block: bytes) -> bytes:
+    """A record as a gzip member."""
     lines = [f"{k}: {v}" for k, v in {**headers, "Content-Length": len(block)}.items() if v is not None]
-    return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
+    return gzip.compress("\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n", 6, mtime=0)
 
 
 def cut(payload: memoryview, size: int) -> Iterator[memoryview]:
@@ -60,14 +71,14 @@ def cut(payload: memoryview, size: int) -> Iterator[memoryview]:
             return
 
 
-def page_records(page: dict, key: str, date: str, chunk: int) -> Iterator[bytes]:
+def page_records(page: dict, date: str, chunk: int) -> Iterator[bytes]:
     """The records of one page."""
     common = {"WARC-Date": date, "WARC-Target-URI": quote(page["url"], "%:/?#[]@!$&'()*+,;=~") if page["url"] else None}
-    payload = memoryview(page["payload"])
-    if page["refers_to"] is not None:
+    payload, key = memoryview(page["payload"]), record_id(page)
+    if page["first"] is not None:
         yield record({"WARC-Type": "revisit", "WARC-Record-ID": f"<{key}>", **common,
                       "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                      "WARC-Refers-To": f"<{RECORD}{page['refers_to']}>", "WARC-Payload-Digest": f"sha256:{page['digest']}",
+                      "WARC-Refers-To": f"<{record_id(page['first'])}>", "WARC-Payload-Digest": f"sha256:{page['digest']}",
                       "WARC-Payload-Length": len(payload)}, b"")
         return
     digest = hashlib.sha256()
@@ -90,54 +101,45 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                    html_col: str = "html", chunk: int = CHUNK, archive: int = ARCHIVE) -> None:
     """Write one record (or its segments) per row of ``pages`` to gzipped archives in ``path``.
 
-    A null payload counts as empty. Rows that repeat an id have records of their own.
+    A null payload counts as empty. Rows that repeat an id have records of their own. Chunks
+    must stay under 16 MB.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
+    def file_row(held: list[bytes]) -> pa.RecordBatch:
+        # a gzip member ends with its length, whose last byte is 0 below 16 MB: the writer adds it as the row's end
+        return pa.RecordBatch.from_arrays([pa.array([b"".join(held)[:-1]], pa.binary())], ["records"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, number, part_id = [], 0, 0, TaskContext.get().partitionId()
+        held, size = [], 0
         for batch in batches:
             for i in range(len(batch)):
                 page = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
-                number += 1
-                name = "" if page["id"] is None else page["id"]
-                for part in page_records(page, f"{RECORD}{name}:{part_id}-{number}", date, chunk):
+                for part in page_records(page, date, chunk):
                     held.append(part)
                     size += len(part)
                     if size >= archive:
-                        yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)[:-1]], pa.binary())], ["records"])
+                        yield file_row(held)
                         held, size = [], 0
         if held:
-            yield pa.RecordBatch.from_arrays([pa.array([b"".join(held)[:-1]], pa.binary())], ["records"])
+            yield file_row(held)
 
     source = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"),
                           F.coalesce(F.col(html_col).cast("string"), F.lit("")).cast("binary").alias("payload"))
-    # the text writer ends each row, one per file, with the line feed that closes its last record
     (with_first_copies(source).mapInArrow(run, "records binary").select(F.col("records").cast("string"))
-     .write.option("maxRecordsPerFile", 1).option("compression", "gzip").text(path))
+     .write.option("maxRecordsPerFile", 1).option("lineSep", "\0").text(path))
 
 
 def read_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """(headers, block) of each record of a gzipped archive, unpacked piece by piece."""
-    unpacked, held, at = zlib.decompressobj(31), bytearray(), 0
-    headers: dict[str, str] | None = None
-    while True:
-        if headers is None and (end := held.find(b"\r\n\r\n")) >= 0:
-            lines = held[:end].decode().split("\r\n")
-            headers = dict(x.split(": ", 1) for x in lines[1:])
-            del held[: end + 4]
-        elif headers is not None and len(held) >= (size := int(headers["Content-Length"])) + 4:
-            yield headers, bytes(held[:size])
-            del held[: size + 4]
-            headers = None
-        elif at < len(content) or unpacked.unconsumed_tail:
-            if not unpacked.unconsumed_tail:
-                piece, at = content[at: at + CHUNK], at + CHUNK
-            else:
-                piece = unpacked.unconsumed_tail
-            held += unpacked.decompress(piece, CHUNK)
-        else:
-            return
+    with gzip.open(io.BytesIO(content)) as unpacked:
+        while unpacked.readline():  # the format's version
+            headers = {}
+            while line := unpacked.readline().rstrip(b"\r\n"):
+                name, _, value = line.decode().partition(": ")
+                headers[name] = value
+            yield headers, unpacked.read(int(headers["Content-Length"]))
+            unpacked.read(4)
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
@@ -151,7 +153,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
                     own = headers["WARC-Record-ID"].strip("<>")
                     name = headers.get("WARC-Segment-Origin-ID", f"<{own}>").strip("<>")
                     page = name.removeprefix(RECORD).split(":")[0]
-                    refers = headers.get("WARC-Refers-To", "").strip("<>").removeprefix(RECORD)
+                    refers = headers.get("WARC-Refers-To", "").strip("<>").removeprefix(RECORD).split(":")[0]
                     rows.append({
                         "record": name, "page_id": int(page) if page else None, "chunk": int(headers.get("WARC-Segment-Number", 0)),
                         "type": headers["WARC-Type"], "refers_to": int(refers) if refers else None,
@@ -165,7 +167,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
 
     schema = pa.schema([("record", pa.string()), ("page_id", pa.int64()), ("chunk", pa.int64()), ("type", pa.string()),
                         ("refers_to", pa.int64()), ("length", pa.int64()), ("digest", pa.string()), ("payload", pa.binary())])
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content").mapInArrow(
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content").mapInArrow(
         run, "record string, page_id long, chunk long, type string, refers_to long, length long, digest string, payload binary"))
 
 

@@ -3,6 +3,8 @@
 import hashlib
 import os
 import re
+import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -171,6 +173,19 @@ def test_archives_round_trip(spark, chunk):
     assert rows(web_archive.read_pages(spark, path), "page_id", "payload_bytes", "payload_digest", "record_type",
                 "refers_to") == expected
 
+    stored, referred = set(), set()
+    for file in Path(path.removeprefix("file:")).glob("part-*"):
+        left = file.read_bytes()
+        while left:  # one gzip member for each record
+            member = zlib.decompressobj(31)
+            text, left = member.decompress(left).decode(), member.unused_data
+            headers = dict(line.split(": ", 1) for line in text.split("\r\n\r\n")[0].split("\r\n")[1:])
+            assert member.eof and len(text.split("\r\n\r\n", 1)[1].encode()) == int(headers["Content-Length"]) + 4
+            assert headers["WARC-Record-ID"] not in stored
+            stored.add(headers["WARC-Record-ID"])
+            referred.add(headers.get("WARC-Refers-To"))
+    assert len(referred) == 2 and referred - {None} < stored
+
 
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(6)
