@@ -5,7 +5,8 @@ that are similar enough share a shingle among the first quarter of each (in any
 order), so only nodes that meet in such a *run* are compared. A run's nodes are points
 of an R-tree: hashing deals their shingles into groups, and the group counts are the
 coordinates. The summed coordinate minima bound the overlap of two sets, or of a set
-and a whole box; pairs that the bound leaves are verified on the full sets.
+and a whole box. Pairs that it leaves are bound once more by *outlines*, which have about
+four groups a shingle and one bit a group; what is left is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ LEAF = 64
 POINT = np.dtype([("counts", "u1", GROUPS), ("n", "<i8")])
 #: Nodes of a run that one task compares at once.
 TILE = 20_000
+#: Partners that a search first gives each node of a run.
+PARTNERS = 16
 #: Documents from which common shingles are learnt; they only order the shingles.
 ORDER_SAMPLE, ORDER_TABLE = 8_192, 1 << 17
 FILTER_BITS = 1 << 26
@@ -53,6 +56,27 @@ def beyond(points: np.ndarray) -> np.ndarray:
     return points["n"] - points["counts"].sum(-1, dtype=np.int64)
 
 
+def outline(own: np.ndarray) -> bytes:
+    """A set's size and which of its groups hold a shingle; a power of two of groups, at least four a shingle."""
+    groups = 1 << max(6, int(4 * len(own) - 1).bit_length())
+    held = np.zeros(groups, bool)
+    held[(own & np.uint64(groups - 1)).astype(np.int64)] = True
+    return np.int64(len(own)).tobytes() + np.packbits(held, bitorder="little").tobytes()
+
+
+def outline_margin(a: bytes, b: bytes) -> float:
+    """Upper bound of the overlap of two sets by their outlines, as a share above the need; below 0 they don't link."""
+    n, m = (int(np.frombuffer(o, np.int64, 1)[0]) for o in (a, b))
+    x, y = sorted((np.frombuffer(o, np.uint8, offset=8) for o in (a, b)), key=len)
+    while len(y) > len(x):  # half as many groups: each takes in the one half the range away
+        y = y[: len(y) // 2] | y[len(y) // 2:]
+    if len(x) != len(a) - 8:
+        n, m = m, n
+    both, own, other = (int(np.bitwise_count(v).sum(dtype=np.int64)) for v in (x & y, x, y))
+    # a group that both hold shares one shingle, and more only where both have more than one in it
+    return (both + min(n - own, m - other)) / needed(n, m) - 1
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, int]]:
     """(batch, row, shingle set, fingerprint of the set) of every text with a word."""
     hasher = WordHasher()
@@ -66,24 +90,26 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, i
 
 
 def fingerprints(docs: DataFrame, sampled: int) -> DataFrame:
-    """(id, n_shingles, node, point, probe) of each row; probe: the set itself for 1 in ``sampled`` nodes."""
+    """(id, n_shingles, node, point, outline, probe) of each row; probe: the set itself for 1 in ``sampled`` nodes."""
 
     def run(batches):
         for batch in batches:
             n = np.zeros(len(batch), np.int64)
-            node, point, probe = ([None] * len(batch) for _ in range(3))
+            node, point, drawn, probe = ([None] * len(batch) for _ in range(4))
             for _, row, own, key in _sets(iter([batch])):
                 n[row], node[row] = len(own), key
                 held = np.bincount((own >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS)
                 point[row] = np.array((np.minimum(held, 255), len(own)), POINT).tobytes()
+                drawn[row] = outline(own)
                 if key % sampled == 0:
                     probe[row] = own.view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(n), pa.array(node, pa.int64()), pa.array(point, pa.binary()),
-                 pa.array(probe, pa.list_(pa.int64()))], ["id", "n_shingles", "node", "point", "probe"])
+                 pa.array(drawn, pa.binary()), pa.array(probe, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "node", "point", "outline", "probe"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, n_shingles bigint, node bigint, point binary, probe array<bigint>")
+    return docs.mapInArrow(run, f"id {kind}, n_shingles bigint, node bigint, point binary, outline binary, probe array<bigint>")
 
 
 def common_shingles(prints: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -192,22 +218,20 @@ def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", "x", "y")
 
 
-def within_bound(pairs: DataFrame, points: DataFrame) -> DataFrame:
-    """(a, b, margin) of the ``pairs`` that the bound on their points leaves; margin: its share above the need."""
+def rated(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """(a, b, margin) of the ``pairs``; margin: how far their outlines' bound lies above the need, as a share."""
     def run(batches):
         for batch in batches:
-            x, y = (points_of(batch.column(c)) for c in ("x", "y"))
-            need = needed(x["n"], y["n"])
-            margin = pa.array(most_shared(x["counts"], y["counts"], beyond(x), beyond(y)) / np.maximum(need, 1) - 1)
-            out = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), margin], ["a", "b", "margin"])
-            yield out.filter(pa.array(margin.to_numpy() >= 0))
+            margin = [outline_margin(i.as_py(), j.as_py()) for i, j in zip(batch.column("x"), batch.column("y"))]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(margin, pa.float64())],
+                                             ["a", "b", "margin"])
 
-    return with_both(pairs, points, "point").mapInArrow(run, "a bigint, b bigint, margin double")
+    return with_both(pairs, points, "outline").mapInArrow(run, "a bigint, b bigint, margin double")
 
 
-def best_partners(pairs: DataFrame, most: int) -> DataFrame:
-    """For each b of ``pairs`` (a, b, margin) the ``most`` partners of largest margin."""
-    order = Window.partitionBy("b").orderBy(F.desc("margin"), "a")
+def best_pairs(pairs: DataFrame, by: list[str], most: int) -> DataFrame:
+    """The ``most`` pairs (a, b) of largest margin for each value of ``by``."""
+    order = Window.partitionBy(*by).orderBy(F.desc("margin"), "a", "b")
     return pairs.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most).select("a", "b")
 
 
@@ -248,8 +272,8 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def search_run(node: np.ndarray, root: np.ndarray, points: np.ndarray,
-               most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
-    """Pairs of a run in different components whose bound allows a link, and their margins.
+               most: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Pairs of a run in different components whose bound allows a link.
 
     An R-tree packed by size has leaves of ``LEAF`` points under boxes of coordinate
     maxima. Each point descends only into boxes whose minima with it can reach the
@@ -262,7 +286,7 @@ def search_run(node: np.ndarray, root: np.ndarray, points: np.ndarray,
     box = np.stack([points[s].max(0) for s in leaves])
     least, largest = np.array([size[s][0] for s in leaves]), np.array([size[s][-1] for s in leaves])
     most_over = np.array([over[s].max() for s in leaves])
-    a, b, margin, cut = [], [], [], False
+    a, b, cut = [], [], False
     for i in range(len(node) - 1):
         reach = most_shared(box, points[i], most_over, over[i]) >= needed(size[i], np.maximum(least, size[i]))
         reach &= (np.arange(len(leaves)) >= i // LEAF) & (largest >= size[i])
@@ -273,15 +297,14 @@ def search_run(node: np.ndarray, root: np.ndarray, points: np.ndarray,
         near, bound = near[bound >= 0], bound[bound >= 0]
         if len(near) > most:
             best = np.argsort(-bound, kind="stable")[:most]
-            cut, near, bound = True, near[best], bound[best]
+            cut, near = True, near[best]
         a.append(np.full(len(near), node[i]))
         b.append(node[near])
-        margin.append(bound)
-    return np.concatenate(a), np.concatenate(b), np.concatenate(margin), cut
+    return np.concatenate(a), np.concatenate(b), cut
 
 
 def open_pairs(met: DataFrame, points: DataFrame, roots: DataFrame, most: int) -> DataFrame:
-    """(a, b, margin, cut) that the R-trees of runs with several components leave for verification."""
+    """(a, b, cut) that the R-trees of runs with several components leave for verification."""
     known = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     left = (known.groupBy("run").agg(F.min("root").alias("lo"), F.max("root").alias("hi"),
                                      F.count(F.lit(1)).alias("size"))
@@ -312,14 +335,14 @@ def open_pairs(met: DataFrame, points: DataFrame, roots: DataFrame, most: int) -
             rest = rest.slice(done).combine_chunks()
             for i, j in zip(cuts, cuts[1:]):
                 if j - i > 1:
-                    a, b, margin, cut = search_run(node[i:j], root[i:j], held[i:j], most)
+                    a, b, cut = search_run(node[i:j], root[i:j], held[i:j], most)
                     if len(a):
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(margin),
-                             pa.array(np.full(len(a), cut))], ["a", "b", "margin", "cut"])
+                            [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(np.full(len(a), cut))],
+                            ["a", "b", "cut"])
 
     return (tiled.repartition("tile").sortWithinPartitions("tile")
-            .mapInArrow(run, "a bigint, b bigint, margin double, cut boolean"))
+            .mapInArrow(run, "a bigint, b bigint, cut boolean"))
 
 
 def _ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -341,7 +364,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     prints = stored(fingerprints(docs, max(1, total // ORDER_SAMPLE)), "prints")
     common, share = common_shingles(prints)
     met = stored(runs(docs, common, share), "runs")
-    points = stored(prints.select("node", "point").join(met.select("node").distinct(), "node", "left_semi")
+    points = stored(prints.select("node", "point", "outline").join(met.select("node").distinct(), "node", "left_semi")
                     .dropDuplicates(["node"]), "points")
     # every run first links its nodes to two of its own, which joins most groups of near copies
     ends = met.groupBy("run").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
@@ -349,16 +372,23 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
              .filter("node != end").select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b"))
              .distinct())
     # one partner is enough for now; the search below finds what stays apart
-    tried = stored(best_partners(within_bound(pairs, points), 1), "pairs")
+    tried = stored(best_pairs(rated(pairs, points).filter("margin >= 0"), ["b"], 1), "pairs")
     links = stored(verify(tried, docs), "links")
-    roots, most = components(links), 1
+    roots, most = components(links), PARTNERS
     while True:
-        found = stored(open_pairs(met, points, roots, most), "pairs")
+        found = stored(open_pairs(met, points.select("node", "point"), roots, most), "pairs")
         # refuted pairs are not compared again
-        fresh = stored(found.groupBy("a", "b").agg(F.max("margin").alias("margin"))
-                       .join(tried, ["a", "b"], "left_anti"), "pairs")
-        pairs = stored(best_partners(fresh, most), "pairs")
-        left = fresh.count() > pairs.count() or not found.filter("cut").isEmpty()
+        fresh = stored(rated(found.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), points), "pairs")
+        likely, refuted = fresh.filter("margin >= 0"), fresh.filter("margin < 0").select("a", "b")
+        # two components need one link, so the likeliest pairs of each two are verified first
+        sides = likely
+        for end in ("a", "b"):
+            sides = sides.join(roots.toDF(end, f"root_{end}"), end, "left").withColumn(
+                f"root_{end}", F.coalesce(f"root_{end}", end))
+        sides = sides.withColumns({"lo": F.least("root_a", "root_b"), "hi": F.greatest("root_a", "root_b")})
+        pairs = stored(best_pairs(sides, ["lo", "hi"], most // PARTNERS), "pairs")
+        tried = tried.union(refuted)
+        left = likely.count() > pairs.count() or not found.filter("cut").isEmpty()
         if not pairs.isEmpty():
             new = stored(verify(pairs, docs), "links")
             tried = tried.union(pairs)

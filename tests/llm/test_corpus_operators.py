@@ -161,6 +161,19 @@ def test_token_files_round_trip(spark, docs, tokenizers_dir):
     assert token_files.token_counts(spark, path, [0]).first()["n"] == sum(x.count(0) for x in ids)
 
 
+def test_outlines_never_refute_a_link():
+    rng = np.random.default_rng(8)
+    for n in (1, 2, 15, 17, 300, 5_000):
+        own = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+        for kept in (1.0, 0.9, 0.8, 0.76, 0.5):
+            part = own[: max(1, int(kept * n))]
+            margin = shingle_join.outline_margin(shingle_join.outline(own), shingle_join.outline(part))
+            assert margin == shingle_join.outline_margin(shingle_join.outline(part), shingle_join.outline(own))
+            assert margin >= len(part) / shingle_join.needed(len(own), len(part)) - 1
+        other = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+        assert n < 100 or shingle_join.outline_margin(shingle_join.outline(own), shingle_join.outline(other)) < 0
+
+
 @pytest.mark.parametrize("chunk", [64, 1 << 20])
 def test_archives_round_trip(spark, chunk):
     page = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 20
