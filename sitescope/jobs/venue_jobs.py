@@ -7,7 +7,7 @@ kept (one output row each).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import add_lv95, add_wgs84
@@ -20,6 +20,7 @@ from ..plans import features
 from ..session import use_utc
 from ..sources import venues as vsrc
 from ..sources.tables import VENUE_COLUMNS, read_table, with_file_position
+from ..sources.versions import stored_version
 
 
 def scan_venues(spark: SparkSession, root: str) -> DataFrame:
@@ -142,3 +143,20 @@ def build_venue_features(spark: SparkSession, root: str) -> DataFrame:
     core, pool = _core_and_pool(spark, root)
     cities = attributes.CityVocabulary.fit(core)
     return features.venue_features(core, pool, vsrc.projected_pois(spark, root), cities)
+
+
+def scan_features(spark: SparkSession, root: str) -> DataFrame:
+    """The stored feature table of the core venues, built only when venues or POIs have changed.
+
+    ``current`` marks one row for each id, that of the latest fetch (then the first in the
+    file); rows without an id are never current. The files are laid out by id.
+    """
+    def build() -> DataFrame:
+        feats = build_venue_features(spark, root)
+        # rows without an id are places of their own, so they don't meet in one task
+        place = F.coalesce(F.col("id"), F.col("row_pos").cast("string"))
+        order = Window.partitionBy(place).orderBy(F.desc_nulls_last("fetched_at"), "row_pos")
+        marked = feats.withColumn("current", F.col("id").isNotNull() & (F.row_number().over(order) == 1))
+        return marked.repartitionByRange("id", "row_pos").sortWithinPartitions("id", "row_pos")
+
+    return stored_version(spark, root, ["venues", "pois"], "venue-features", build)
