@@ -27,3 +27,10 @@ def test_scan_prunes_columns(spark, sf001):
     df = venue_jobs.price_level_code_job(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<id:string,price_level:string>" in plan
+
+
+def test_points_are_not_broadcast_by_a_guess_of_their_size(spark, sf001):
+    q = spark.range(100).selectExpr("id as qid", "cast(id * 7 as double) as q_x", "cast(id as double) as q_y")
+    p = spark.range(100).selectExpr("id as pid", "cast(id * 5 as double) as p_x", "cast(id as double) as p_y")
+    assert "BroadcastHashJoin" not in _plan(radius_join(q, p, 50.0))
+    assert "BroadcastHashJoin" not in _plan(venue_jobs.smoothed_local_rating(spark, sf001))
