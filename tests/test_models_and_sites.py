@@ -113,6 +113,15 @@ def test_spaced_choice_equals_going_down_the_list(spark):
     assert {r["grid_id"]: r["covered"] for r in found.collect()} == covered
 
 
+def test_components_of_long_chains(spark):
+    ids = list(range(300))
+    random.Random(5).shuffle(ids)
+    links = [(a, b) for i, (a, b) in enumerate(zip(ids, ids[1:])) if i % 100 != 99]
+    found = spacing.components(spark.range(301).toDF("node"), spark.createDataFrame(links, "a long, b long"))
+    expected = {n: min(ids[k:k + 100]) for k in (0, 100, 200) for n in ids[k:k + 100]} | {300: 300}
+    assert {r["node"]: r["root"] for r in found.collect()} == expected
+
+
 def test_districts_chain_and_take_in_borders(spark):
     # two dense knots 90 m apart, one border place, one far away
     knot = [(f"a{i}", 0.0, float(i), 4.0) for i in range(5)] + [(f"b{i}", 90.0, float(i), 4.0) for i in range(5)]

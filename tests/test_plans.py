@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from sitescope.jobs import venue_jobs
 from sitescope.operators.spatial import radius_join
+from sitescope.session import materialize_round
 
 
 def _plan(df) -> str:
@@ -34,3 +35,14 @@ def test_points_are_not_broadcast_by_a_guess_of_their_size(spark, sf001):
     p = spark.range(100).selectExpr("id as pid", "cast(id * 5 as double) as p_x", "cast(id as double) as p_y")
     assert "BroadcastHashJoin" not in _plan(radius_join(q, p, 50.0))
     assert "BroadcastHashJoin" not in _plan(venue_jobs.smoothed_local_rating(spark, sf001))
+
+
+def test_size_estimate_of_a_loop_does_not_grow(spark):
+    def digits(df) -> int:
+        return len(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+    start = spark.range(10).selectExpr("id as node", "id as root")
+    state = start
+    for _ in range(4):
+        state = materialize_round(state.join(state.selectExpr("root as node", "node as other"), "node").select("node", "root"))
+    assert digits(state) <= 5 and state.count() == 10
