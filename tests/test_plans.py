@@ -5,6 +5,7 @@ from __future__ import annotations
 from sitescope.jobs import venue_jobs
 from sitescope.operators.spatial import radius_join
 from sitescope.session import materialize_round
+from sitescope.sources.reviews import write_review_table
 
 
 def _plan(df) -> str:
@@ -46,3 +47,15 @@ def test_size_estimate_of_a_loop_does_not_grow(spark):
     for _ in range(4):
         state = materialize_round(state.join(state.selectExpr("root as node", "node as other"), "node").select("node", "root"))
     assert digits(state) <= 5 and state.count() == 10
+
+
+def test_reviews_of_one_city_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(60000).selectExpr("id as review_id", "uuid() as place_id", "'bern' as city", "5.0 as rating")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "256k")
+    try:
+        write_review_table(rows, rows.limit(1), str(tmp_path))
+    finally:
+        spark.conf.unset(size)
+    assert len(list(tmp_path.glob("reviews_clean/city=bern/*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "reviews_clean")).count() == 60000
