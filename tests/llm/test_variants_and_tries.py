@@ -51,6 +51,26 @@ def test_similar_groups_equal_brute_force(spark):
     assert min_hash.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_links_within_a_large_crowd_are_all_found(spark):
+    """Edits of one text that mostly stay just below the limit; the few links are between any two of them."""
+    rng, texts = random.Random(5), []
+    for i in range(200):
+        text = [f"w{j}" for j in range(400)]
+        for j in rng.sample(range(400), 7):
+            text[j] = f"v{i}x{j}"
+        texts.append(" ".join(text))
+    sets, group = [shingle_set(t) for t in texts], list(range(200))
+    for a in range(200):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 150 < len(set(group)) < 200
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component"] for r in min_hash.similar_groups(docs).collect()}
+    assert found == dict(enumerate(group))
+
+
 def test_borrowed_bins_agree_as_often_as_sets_are_similar():
     import numpy as np
     order, rng, agree = min_hash.borrowing_order(), np.random.default_rng(0), []
