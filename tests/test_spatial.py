@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitescope.operators import competition, poi
-from sitescope.operators.spatial import knn_join, radius_join
+from sitescope.operators.spatial import _crowded_pairs, _crowded_queries, knn_join, radius_join
 
 
 def _site_rows(rows):
@@ -72,6 +72,25 @@ def test_knn_equals_brute_force(spark):
         assert [b for _, b in d] == [b for _, b in sorted(got[a])]
 
 
+def test_knn_in_a_crowded_place_meets_few_rows(spark):
+    rnd = random.Random(5)
+    # made-up points: a crowded street, one spot with many rows, and a few places around
+    p = [(j, rnd.uniform(-40, 60), rnd.uniform(0, 100)) for j in range(3000)]
+    p += [(j, 20.0, 20.0) for j in range(3000, 3200)] + [(j, rnd.uniform(-900, 900), rnd.uniform(-900, 900)) for j in range(3200, 3240)]
+    q = [(b, x, y, b) for b, x, y in p[::40]]
+    qd = spark.createDataFrame(q, "qid long, q_x double, q_y double, own long")
+    pd_ = spark.createDataFrame(p, "pool_row long, p_x double, p_y double")
+    got = {}
+    for r in knn_join(qd, pd_, 5, query_key="qid", exclude_col="own").collect():
+        got.setdefault(r.qid, []).append((r["rank"], r.pool_row))
+    for a, ax, ay, _ in q:
+        d = sorted((math.sqrt((ax - bx) ** 2 + (ay - by) ** 2), b) for b, bx, by in p if b != a)[:5]
+        assert [b for _, b in d] == [b for _, b in sorted(got[a])]
+    crowded = _crowded_queries(qd, pd_.where("pool_row < 3000"), 5, 250.0, [])
+    assert crowded.count() >= 75
+    assert _crowded_pairs(crowded, pd_.where("pool_row < 3000"), 250.0, []).count() < 25 * 80
+
+
 def test_poi_counts_equal_brute_force(spark):
     rnd = random.Random(3)
     cats = ["parking", "bus_stop", "train_station", "hotel", "gym", "other"]
