@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,22 @@ def test_concordance_hand_case(spark):
     assert r.comparable == 5 and r.c_index == pytest.approx(0.7)
 
 
+def test_concordance_joins_no_pairs(spark):
+    rnd = random.Random(2)
+    # made-up outcomes: some risks closer than the tolerance, some missing
+    risks = [-3.0, -1.0, -1.0 + 5e-9, 0.0, 0.25, 0.25 + 2e-8, 2.0, None]
+    rows = [(float(rnd.randint(1, 9)) if i % 20 else None, rnd.randint(0, 1), rnd.choice(risks)) for i in range(120)]
+    found = metrics.concordance_index(spark.createDataFrame(rows, "time double, event int, risk double"))
+    pairs = [(a, b) for t, d, a in rows for u, e, b in rows if d and t and u and (u > t or u == t and not e)]
+    known = [(a, b) for a, b in pairs if a is not None and b is not None]
+    r = found.first()
+    assert (r.n, r.comparable) == (120, len(pairs))
+    assert r.tied_risk == sum(abs(a - b) <= 1e-8 for a, b in known)
+    assert r.concordant == sum(a - b > 1e-8 for a, b in known)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "NestedLoop" in x and ">=" in x]
+
+
 def test_classification_metrics_zero_denominators(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.2)], "label int, p double")
     r = metrics.classification_metrics(df).first()
